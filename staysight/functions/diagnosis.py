@@ -9,6 +9,8 @@ ordered ``CASE WHEN`` chain, so no Python runs per row.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -147,6 +149,36 @@ def number(code: Column) -> Column:
     return F.when(text.rlike(_NUMBER_PATTERN), text.cast("double"))
 
 
+@dataclass(frozen=True)
+class Code:
+    """A diagnosis code read once: trimmed ``text`` and numeric value ``x``.
+
+    Rules take a ``Code`` so a wide table can parse each code in one projection and let
+    every rule refer to the parsed columns, instead of re-parsing per rule.
+    """
+
+    text: Column
+    x: Column
+
+    @staticmethod
+    def of(code: Column) -> "Code":
+        return Code(clean(code), number(code))
+
+    @staticmethod
+    def staged(prefix: str) -> "Code":
+        """The parsed columns written by :func:`parse_columns` under ``prefix``."""
+        return Code(F.col(f"{prefix}_text"), F.col(f"{prefix}_x"))
+
+
+def parse_columns(code: Column, prefix: str) -> list[Column]:
+    """Columns ``<prefix>_text`` and ``<prefix>_x`` for :meth:`Code.staged`."""
+    return [clean(code).alias(f"{prefix}_text"), number(code).alias(f"{prefix}_x")]
+
+
+def _as_code(code: "Column | Code") -> Code:
+    return code if isinstance(code, Code) else Code.of(code)
+
+
 def _starts(text: Column, letter: str) -> Column:
     return F.substring(text, 1, 1) == letter
 
@@ -171,10 +203,10 @@ def _compile(x: Column, rules, default, half_open: bool = False) -> Column:
     return expr.otherwise(F.lit(default))
 
 
-def group(code: Column) -> Column:
+def group(code: "Column | Code") -> Column:
     """One of eleven clinical groups (null code: ``Other``; empty: ``Missing``)."""
-    text = clean(code)
-    x = number(code)
+    c = _as_code(code)
+    text, x = c.text, c.x
     ranged = None
     for label, ranges, parts in GROUP_RULES:
         cond = ((x >= 250) & (x < 251)) if label == "Diabetes" else _rule_match(x, ranges, parts)
@@ -188,25 +220,25 @@ def group(code: Column) -> Column:
     )
 
 
-def chapter(code: Column) -> Column:
+def chapter(code: "Column | Code") -> Column:
     """ICD-9 chapter (null code: ``Other``; empty: ``Missing``; V and E codes by letter)."""
-    text = clean(code)
-    x = number(code)
+    c = _as_code(code)
+    text = c.text
     return (
         F.when(text.isNull(), F.lit("Other"))
         .when(text == "", F.lit("Missing"))
         .when(_starts(text, "V"), F.lit("Supplementary V"))
         .when(_starts(text, "E"), F.lit("External E"))
-        .otherwise(_compile(x, CHAPTER_RULES, "Other"))
+        .otherwise(_compile(c.x, CHAPTER_RULES, "Other"))
     )
 
 
-def prefix3(code: Column) -> Column:
+def prefix3(code: "Column | Code") -> Column:
     """First three characters before the first dot (V/E codes: first three characters).
 
     A null code reads as the text ``Missing``, giving ``Mis``; an empty code gives ``Missing``.
     """
-    text = clean(code)
+    text = _as_code(code).text
     return (
         F.when(text.isNull(), F.lit("Mis"))
         .when(text == "", F.lit("Missing"))
@@ -215,34 +247,34 @@ def prefix3(code: Column) -> Column:
     )
 
 
-def level1(code: Column) -> Column:
+def level1(code: "Column | Code") -> Column:
     """Older first-level integer coding 0-8 on half-open ranges (0: anything else)."""
-    return _compile(number(code), LEVEL1_RULES, 0, half_open=True).cast("int")
+    return _compile(_as_code(code).x, LEVEL1_RULES, 0, half_open=True).cast("int")
 
 
-def level2(code: Column) -> Column:
+def level2(code: "Column | Code") -> Column:
     """Older second-level integer coding 0-22 on half-open ranges (0: anything else)."""
-    return _compile(number(code), LEVEL2_RULES, 0, half_open=True).cast("int")
+    return _compile(_as_code(code).x, LEVEL2_RULES, 0, half_open=True).cast("int")
 
 
-def stem(code: Column) -> Column:
+def stem(code: "Column | Code") -> Column:
     """Text before the first dot of the trimmed code."""
-    return F.substring_index(clean(code), ".", 1)
+    return F.substring_index(_as_code(code).text, ".", 1)
 
 
-def comorbidity_match(codes: list[Column], flag: str) -> Column:
+def comorbidity_match(codes: "list[Column | Code]", flag: str) -> Column:
     """1 when any of the codes sets the comorbidity ``flag``, else 0 (never null)."""
     conds = []
-    for code in codes:
+    for code in [_as_code(c) for c in codes]:
         if flag in STEM_FLAGS:
             conds.append(stem(code).isin(STEM_FLAGS[flag]))
         elif flag in RANGE_FLAGS:
-            conds.append(_rule_match(number(code), RANGE_FLAGS[flag], []))
+            conds.append(_rule_match(code.x, RANGE_FLAGS[flag], []))
         else:
             stems, prefixes = STEM_OR_PREFIX_FLAGS[flag]
             c = stem(code).isin(stems)
             for p in prefixes:
-                c = c | clean(code).startswith(p)
+                c = c | code.text.startswith(p)
             conds.append(c)
     out = F.lit(False)
     for c in conds:

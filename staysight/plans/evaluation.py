@@ -488,6 +488,22 @@ def weighted_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_AP_OF = """
+CASE WHEN max(P) > 0 THEN sum(pos / P * tp / (tp + fp)) END"""
+
+WEIGHTED_BLEND_SQL = """
+WITH r AS (SELECT DISTINCT * FROM model_scores),
+m AS (SELECT count(DISTINCT model) AS k FROM r),
+s AS (SELECT * FROM r WHERE score IS NOT NULL),
+d AS (SELECT model, score AS t, sum(label) AS pos, count(*) - sum(label) AS neg FROM s WHERE split = 'validation' GROUP BY ALL),
+c AS (SELECT *, sum(pos) OVER (PARTITION BY model ORDER BY t DESC ROWS UNBOUNDED PRECEDING) AS tp,
+             sum(neg) OVER (PARTITION BY model ORDER BY t DESC ROWS UNBOUNDED PRECEDING) AS fp,
+             sum(pos) OVER (PARTITION BY model) AS P FROM d),
+w AS (SELECT model, """ + _AP_OF + """ AS w FROM c GROUP BY model)
+SELECT split, row_id, max(label) AS label, sum(w * score) / sum(w) AS score
+FROM s JOIN w USING (model) GROUP BY split, row_id HAVING count(*) = (SELECT k FROM m)"""
+
+
 def rank_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row mean of members' average-rank percentiles within each split."""
     raw = spark.read.parquet(f"{data_dir}/model_scores.parquet").dropDuplicates(["model", "row_id"])

@@ -34,17 +34,37 @@ def _c(name: str) -> Column:
 # ---------------------------------------------------------------- rule families
 
 
+def _code(i: int) -> Dx.Code:
+    """The staged (parsed once) code of diagnosis slot ``i`` (1-3)."""
+    return Dx.Code.staged(f"__d{i}")
+
+
+def _chapter(i: int) -> Column:
+    return F.col(f"__d{i}_chapter")
+
+
+def stage_codes(df: DataFrame) -> DataFrame:
+    """Add parsed diagnosis codes and their chapters as helper columns (``__d*``).
+
+    Parsing in its own projection, and chapters in the next, lets every rule refer to
+    these columns; the optimizer keeps the projections apart rather than copying the
+    parser into each of the dozens of rules that read it.
+    """
+    parsed = df.select("*", *[x for i, c in enumerate(DIAG_COLUMNS, 1) for x in Dx.parse_columns(F.col(c), f"__d{i}")])
+    return parsed.select("*", *[Dx.chapter(_code(i)).alias(f"__d{i}_chapter") for i in (1, 2, 3)])
+
+
 def diagnosis_group_columns() -> list[Column]:
-    return [Dx.group(_c(c)).alias(f"{c}_group") for c in DIAG_COLUMNS]
+    return [Dx.group(_code(i)).alias(f"{c}_group") for i, c in enumerate(DIAG_COLUMNS, 1)]
 
 
 def diagnosis_code_columns() -> list[Column]:
     cols = []
-    for c in DIAG_COLUMNS:
+    for i, c in enumerate(DIAG_COLUMNS, 1):
         cols += [
-            Dx.chapter(_c(c)).alias(f"{c}_chapter"),
-            Dx.prefix3(_c(c)).alias(f"{c}_prefix3"),
-            Dx.number(_c(c)).alias(f"{c}_numeric"),
+            _chapter(i).alias(f"{c}_chapter"),
+            Dx.prefix3(_code(i)).alias(f"{c}_prefix3"),
+            _code(i).x.alias(f"{c}_numeric"),
         ]
     return cols
 
@@ -54,7 +74,7 @@ def _chapter_slug(ch: str) -> str:
 
 
 def diagnosis_profile_columns() -> list[Column]:
-    chapters = [Dx.chapter(_c(c)) for c in DIAG_COLUMNS]
+    chapters = [_chapter(i) for i in (1, 2, 3)]
     cols = []
     for ch in Dx.PROFILED_CHAPTERS:
         count = sum((F.coalesce(x == ch, F.lit(False)).cast("int") for x in chapters), F.lit(0)).cast("int")
@@ -70,7 +90,7 @@ def diagnosis_profile_columns() -> list[Column]:
 
 
 def comorbidity_columns() -> list[Column]:
-    codes = [_c(c) for c in DIAG_COLUMNS]
+    codes = [_code(i) for i in (1, 2, 3)]
     flags = [Dx.comorbidity_match(codes, f) for f in Dx.COMORBIDITY_FLAGS]
     total = sum(flags, F.lit(0)).cast("int")
     return [f.alias(f"cm_{n}") for f, n in zip(flags, Dx.COMORBIDITY_FLAGS)] + [
@@ -81,8 +101,8 @@ def comorbidity_columns() -> list[Column]:
 
 def diagnosis_level_columns() -> list[Column]:
     cols = []
-    for c in DIAG_COLUMNS:
-        cols += [Dx.level1(_c(c)).alias(f"{c}_level1"), Dx.level2(_c(c)).alias(f"{c}_level2")]
+    for i, c in enumerate(DIAG_COLUMNS, 1):
+        cols += [Dx.level1(_code(i)).alias(f"{c}_level1"), Dx.level2(_code(i)).alias(f"{c}_level2")]
     return cols
 
 
@@ -155,7 +175,7 @@ def count_bucket_columns() -> list[Column]:
 
 
 def categorical_cross_columns() -> list[Column]:
-    ch1, ch2 = Dx.chapter(_c("diag_1")), Dx.chapter(_c("diag_2"))
+    ch1, ch2 = _chapter(1), _chapter(2)
     age = D.age_group_paper(_c("age"))
     return [
         F.concat_ws("__", ch1, ch2).alias("diag12_chapter_pair"),
@@ -198,7 +218,7 @@ def value_recode_columns() -> list[Column]:
 
 
 def _per_stay(spark: SparkSession, data_dir: str, cols: list[Column]) -> DataFrame:
-    return stays(spark, data_dir).select("encounter_id", *cols)
+    return stage_codes(stays(spark, data_dir)).select("encounter_id", *cols)
 
 
 def diagnosis_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,7 +437,7 @@ def feature_table(cohort: DataFrame, cfg: FeatureConfig, fam: Families | None) -
     """
     keys = [c for c in ("encounter_id", "patient_nbr", "label", "split") if c in cohort.columns]
     cols = base_feature_columns(cfg) + (engineered_columns(fam) if fam is not None else [])
-    wide = cohort.select(*[_c(k) for k in keys], *cols)
+    wide = stage_codes(cohort).select(*[_c(k) for k in keys], *cols)
     names = wide.columns
     tmp = [f"__f{i}" for i in range(len(names))]
     wide = wide.toDF(*tmp)
