@@ -225,9 +225,13 @@ def _downsampled(train: DataFrame, ratio: float, seed: int) -> DataFrame:
 
 
 def boosted_trees(
-    spark: SparkSession, data_dir: str, *, depth: int = 6, rate: float = 0.02, rounds: int = 1500, ratio: float = 7.5
+    spark: SparkSession, data_dir: str, *, depth: int = 6, rate: float = 0.1, rounds: int = 150, ratio: float = 7.5
 ) -> DataFrame:
-    """Log-loss gradient-boosted trees on training rows downsampled to ``ratio`` negatives per positive."""
+    """Log-loss gradient-boosted trees on training rows downsampled to ``ratio`` negatives per positive.
+
+    The long, slow schedule (rate 0.02, up to 1,500 rounds) is available through the
+    arguments; the default trades it for a shorter schedule with a larger step.
+    """
     matrix, names = learner_matrix(spark, data_dir)
     train, held = _split(matrix)
     gbt = GBTClassifier(maxDepth=depth, stepSize=rate, maxIter=rounds, maxBins=_max_bins(matrix, names), seed=SEED)
