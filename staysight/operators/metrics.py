@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staysight.operators.ranking import running_totals
+from staysight.operators.ranking import row_positions, running_totals
 
 # The threshold strategies, in report order, with their precision floors.
 PRECISION_FLOORS = [0.12, 0.15, 0.20]
@@ -150,3 +150,42 @@ def with_rates(counts: DataFrame) -> DataFrame:
         safe_ratio(2 * tp, 2 * tp + fp + fn).alias("f1"),
         safe_ratio(tp + tn, tp + tn + fp + fn).alias("accuracy"),
     )
+
+
+def lift(rows: DataFrame, group_cols: list[str], tie_col: str, fractions: list[float]) -> DataFrame:
+    """Positives captured in the top ``max(1, ceil(n f))`` rows of each group, for each f.
+
+    Rows are ranked by score descending, ties by ``tie_col`` ascending, with exact
+    distributed positions. Columns: groups, top_fraction, n_flagged, positives_captured,
+    precision_at_k, recall_at_k (null without positives), base_rate, lift (null at base
+    rate 0).
+    """
+    positioned = row_positions(rows, group_cols, "score", tie_col, descending=True)
+    totals = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("P"))
+    cuts = totals.select(
+        "*", *[F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(f))).alias(f"k{i}") for i, f in enumerate(fractions)]
+    )
+    joined = positioned.join(cuts, group_cols)
+    captured = joined.groupBy(*group_cols, "n", "P", *[f"k{i}" for i in range(len(fractions))]).agg(
+        *[
+            F.sum(F.when(F.col("position") <= F.col(f"k{i}"), F.col("label")).otherwise(0)).alias(f"c{i}")
+            for i in range(len(fractions))
+        ]
+    )
+    stack = ", ".join(f"{f}D, k{i}, c{i}" for i, f in enumerate(fractions))
+    long = captured.select(
+        *group_cols, "n", "P",
+        F.expr(f"stack({len(fractions)}, {stack}) as (top_fraction, n_flagged, positives_captured)"),
+    )
+    base_rate = F.col("P") / F.col("n")
+    precision = F.col("positives_captured") / F.col("n_flagged")
+    return long.select(
+        *group_cols,
+        "top_fraction",
+        F.col("n_flagged").cast("long").alias("n_flagged"),
+        F.col("positives_captured").cast("long").alias("positives_captured"),
+        precision.alias("precision_at_k"),
+        F.when(F.col("P") > 0, F.col("positives_captured") / F.col("P")).alias("recall_at_k"),
+        base_rate.alias("base_rate"),
+        F.when(base_rate != 0, precision / base_rate).alias("lift"),
+    )

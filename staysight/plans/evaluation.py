@@ -264,38 +264,7 @@ def lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
     through one task.
     """
     rows = scores(spark, data_dir).select(*GROUP, "row_id", "score", "label")
-    positioned = row_positions(rows, GROUP, "score", "row_id", descending=True)
-    totals = rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("P"))
-    cuts = totals.select(
-        "*",
-        *[F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(f))).alias(f"k{i}") for i, f in enumerate(LIFT_FRACTIONS)],
-    )
-    joined = positioned.join(cuts, GROUP)
-    captured = joined.groupBy(*GROUP, "n", "P", *[f"k{i}" for i in range(len(LIFT_FRACTIONS))]).agg(
-        *[
-            F.sum(F.when(F.col("position") <= F.col(f"k{i}"), F.col("label")).otherwise(0)).alias(f"c{i}")
-            for i in range(len(LIFT_FRACTIONS))
-        ]
-    )
-    stack = ", ".join(f"{f}D, k{i}, c{i}" for i, f in enumerate(LIFT_FRACTIONS))
-    long = captured.select(
-        *GROUP,
-        "n",
-        "P",
-        F.expr(f"stack({len(LIFT_FRACTIONS)}, {stack}) as (top_fraction, n_flagged, positives_captured)"),
-    )
-    base_rate = F.col("P") / F.col("n")
-    precision = F.col("positives_captured") / F.col("n_flagged")
-    return long.select(
-        *GROUP,
-        "top_fraction",
-        F.col("n_flagged").cast("long").alias("n_flagged"),
-        F.col("positives_captured").cast("long").alias("positives_captured"),
-        precision.alias("precision_at_k"),
-        F.when(F.col("P") > 0, F.col("positives_captured") / F.col("P")).alias("recall_at_k"),
-        base_rate.alias("base_rate"),
-        F.when(base_rate != 0, precision / base_rate).alias("lift"),
-    )
+    return M.lift(rows, GROUP, "row_id", LIFT_FRACTIONS)
 
 
 LIFT_TABLE_SQL = with_ctes(
