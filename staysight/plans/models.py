@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysight.operators import metrics as Mx
+from staysight.operators.neighbours import distinct_vectors, inverse_distance_vote, nearest
 from staysight.operators.sampling import downsample_negatives, seeded_hash
 from staysight.plans.common import ELIGIBLE_SQL, SPLIT_SQL, eligible_with_split, stays_sql, with_ctes
 from staysight.plans.encoders import categorical_and_numeric, prepare_matrix
@@ -247,6 +248,25 @@ def mlp(spark: SparkSession, data_dir: str, hidden: tuple[int, ...] = (64, 32),
     return positive_probability(net.fit(_downsampled(train, ratio, SEED)), held)
 
 
+def knn_score(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
+    """Inverse-distance vote of the ``k`` nearest training stays, on one-hot and scaled features.
+
+    score = sum(y / d) / sum(1 / d) over the k nearest training rows; when some of them lie
+    at distance 0 only those vote, with equal weight. Identical feature vectors are
+    searched once on both sides (:mod:`staysight.operators.neighbours` is exact, with
+    ties broken by the smaller stay id); a vector cut at the k-th place counts its
+    positive rows in proportion to the rows taken.
+    """
+    matrix, _ = learner_matrix(spark, data_dir, encoding="onehot", scale=True)
+    rows = matrix.select("encounter_id", "split", "label", vector_to_array("features").alias("vec"))
+    train, held = _split(rows)
+    reference = distinct_vectors(train, "encounter_id", "vec", "label")
+    queries = cut_lineage(distinct_vectors(held, "encounter_id", "vec").select(F.col("vid").alias("qid"), "vec"))
+    votes = inverse_distance_vote(nearest(queries, reference, k, carry=("npos",)))
+    by_vector = queries.join(votes, "qid").select("vec", "score")
+    return held.join(by_vector, "vec").select(*SCORE_COLUMNS)
+
+
 def top_feature_importance(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The most important features of a fitted random forest, by mean impurity decrease."""
     matrix, names = learner_matrix(spark, data_dir)
