@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staysight.operators.profile import long_format
 from staysight.operators.sampling import seeded_hash
+from staysight.operators.scalars import with_scalars
 
 MISSING = "Missing"
 OTHER = "Other"
@@ -167,19 +168,19 @@ def apply_target_encoding(
     totals = stats.agg(F.sum("c").alias("__N"), F.sum("k").alias("__P"))
     v = filled(column)
     if not out_of_fold:
-        joined = df.join(per_value, v == F.col("value"), "left").crossJoin(F.broadcast(totals))
+        joined = with_scalars(df.join(per_value, v == F.col("value"), "left"), totals)
         prior = F.col("__P") / F.col("__N")
         enc = (F.coalesce(F.col("__K"), F.lit(0)) + smoothing * prior) / (F.coalesce(F.col("__C"), F.lit(0)) + smoothing)
         return joined.withColumn(out, enc).drop("value", "__C", "__K", "__N", "__P")
     fold_tot = stats.groupBy("fold").agg(F.sum("c").alias("__nf"), F.sum("k").alias("__pf"))
     fold = F.pmod(seeded_hash("encounter_id", seed), F.lit(folds)).cast("int")
     own = stats.select(F.col("value").alias("__v"), F.col("fold").alias("__f"), F.col("c").alias("__cf"), F.col("k").alias("__kf"))
-    j = (
+    j = with_scalars(
         df.withColumn("__fold", fold)
         .join(per_value, v == F.col("value"), "left")
         .join(own, (v == F.col("__v")) & (F.col("__fold") == F.col("__f")), "left")
-        .join(F.broadcast(fold_tot), F.col("__fold") == F.col("fold"), "left")
-        .crossJoin(F.broadcast(totals))
+        .join(F.broadcast(fold_tot), F.col("__fold") == F.col("fold"), "left"),
+        totals,
     )
     prior = (F.col("__P") - F.coalesce(F.col("__pf"), F.lit(0))) / (F.col("__N") - F.coalesce(F.col("__nf"), F.lit(0)))
     c = F.coalesce(F.col("__C"), F.lit(0)) - F.coalesce(F.col("__cf"), F.lit(0))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staysight.operators.ranking import row_positions, running_totals
+from staysight.operators.scalars import with_scalars
 
 # The threshold strategies, in report order, with their precision floors.
 PRECISION_FLOORS = [0.12, 0.15, 0.20]
@@ -51,7 +52,7 @@ def score_curve(rows: DataFrame, group_cols: list[str]) -> DataFrame:
     totals = labelled.groupBy(*group_cols).agg(
         F.sum("__y").alias("P"), F.sum(1 - F.col("__y")).alias("N")
     )
-    return curve.join(totals, group_cols) if group_cols else curve.crossJoin(F.broadcast(totals))
+    return curve.join(totals, group_cols) if group_cols else with_scalars(curve, totals)
 
 
 def pr_curve(curve: DataFrame, group_cols: list[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from staysight.operators.scalars import with_scalars
 
 DEFAULT_BUCKETS = 64
 _GROUP = "__grp"
@@ -50,7 +51,7 @@ def add_bucket(
     bounds = df.groupBy(*keys).agg(
         F.percentile_approx(F.col(lead).cast("double"), probs, 1000).alias(_BOUNDS)
     )
-    joined = df.join(bounds, keys, "left") if keys else df.crossJoin(F.broadcast(bounds))
+    joined = df.join(bounds, keys, "left") if keys else with_scalars(df, bounds)
     value = F.col(lead).cast("double")
     if descending:
         count_expr = F.size(F.filter(F.col(_BOUNDS), lambda b: b > value))

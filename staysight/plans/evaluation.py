@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from staysight.operators import metrics as M
 from staysight.operators.ranking import row_positions, running_totals
 from staysight.operators.sampling import hash_rank
+from staysight.operators.scalars import with_scalars
 from staysight.plans.common import SCORE_ROWS_SQL, scores, with_ctes
 
 GROUP = ["model", "split"]
@@ -423,7 +424,7 @@ def mean_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     per_row = raw.filter(F.col("score").isNotNull()).groupBy("split", "row_id").agg(
         F.max("label").alias("label"), F.count(F.lit(1)).alias("__k"), F.avg("score").alias("score")
     )
-    return per_row.crossJoin(F.broadcast(members)).filter(F.col("__k") == F.col("__members")).select(
+    return with_scalars(per_row, members).filter(F.col("__k") == F.col("__members")).select(
         "split", "row_id", "label", "score"
     )
 
@@ -452,7 +453,7 @@ def weighted_blend(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("__k"),
         (F.sum(F.col("__w") * F.col("score")) / F.sum("__w")).alias("score"),
     )
-    return per_row.crossJoin(F.broadcast(members)).filter(F.col("__k") == F.col("__members")).select(
+    return with_scalars(per_row, members).filter(F.col("__k") == F.col("__members")).select(
         "split", "row_id", "label", "score"
     )
 
@@ -482,7 +483,7 @@ def rank_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     per_row = pct.groupBy("split", "row_id").agg(
         F.max("label").alias("label"), F.count(F.lit(1)).alias("__k"), F.avg("percentile").alias("score")
     )
-    return per_row.crossJoin(F.broadcast(members)).filter(F.col("__k") == F.col("__members")).select(
+    return with_scalars(per_row, members).filter(F.col("__k") == F.col("__members")).select(
         "split", "row_id", "label", "score"
     )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staysight.operators.scalars import with_scalars
 from staysight.sources.scores import read_trials
 
 LEDGER_SQL = "ledger AS (SELECT DISTINCT ON (result_id) * FROM trial_results ORDER BY result_id)"
@@ -28,7 +29,7 @@ def trial_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful trials, one row per result_id, with the number of failed trials beside them."""
     ledger = read_trials(spark, data_dir)
     failed = ledger.agg(F.count_if(F.col("status") != "ok").alias("failed_total"))
-    return ledger.filter(F.col("status") == "ok").select(*TRIAL_COLUMNS).crossJoin(F.broadcast(failed))
+    return with_scalars(ledger.filter(F.col("status") == "ok").select(*TRIAL_COLUMNS), failed)
 
 
 TRIAL_LEDGER_LOAD_SQL = "WITH " + LEDGER_SQL + """

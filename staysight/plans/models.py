@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from staysight.operators import metrics as Mx
 from staysight.operators.neighbours import distinct_vectors, inverse_distance_vote, nearest
 from staysight.operators.sampling import downsample_negatives, seeded_hash
+from staysight.operators.scalars import with_scalars
 from staysight.plans.common import ELIGIBLE_SQL, SPLIT_SQL, eligible_with_split, stays_sql, with_ctes
 from staysight.plans.encoders import categorical_and_numeric, prepare_matrix
 from staysight.plans.features import FINAL_CONFIG, feature_table
@@ -92,7 +93,7 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out stay scored with the training positive rate; metrics per split."""
     cohort = eligible_with_split(spark, data_dir)
     prior = cohort.filter(F.col("split") == "train").agg(F.avg("label").alias("score"))
-    held = cohort.filter(F.col("split") != "train").select("encounter_id", "split", "label").crossJoin(F.broadcast(prior))
+    held = with_scalars(cohort.filter(F.col("split") != "train").select("encounter_id", "split", "label"), prior)
     counts = Mx.confusion(held, ["split", "score"], F.lit(0.5))
     summary = Mx.curve_summary(Mx.score_curve(held, ["split"]), ["split"])
     return counts.join(summary, "split").select(

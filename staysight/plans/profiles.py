@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from staysight.operators import metrics as M
 from staysight.operators.profile import long_format, moments, nan_to_null
 from staysight.operators.ranking import running_totals
+from staysight.operators.scalars import with_scalars
 from staysight.plans.common import ELIGIBLE_SQL, eligible, stays, stays_sql, with_ctes
 from staysight.sources.encounters import (
     COUNT_COLUMNS,
@@ -46,7 +47,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     long = long_format(s, TEXT_COLUMNS)
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
     total = s.agg(F.count(F.lit(1)).alias("__n"))
-    return counts.crossJoin(F.broadcast(total)).select(
+    return with_scalars(counts, total).select(
         "column_name", "value", "rows", (100.0 * F.col("rows") / F.col("__n")).alias("percent")
     )
 
@@ -145,7 +146,7 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     per_patient = raw.groupBy("patient_nbr").agg(F.count_distinct("encounter_id").alias("__k")).agg(
         F.count(F.lit(1)).alias("patients"), F.count_if(F.col("__k") >= 2).alias("repeat_patients")
     )
-    return rows.crossJoin(whole).crossJoin(per_patient).select(
+    return with_scalars(with_scalars(rows, whole), per_patient).select(
         "rows",
         (F.col("rows") - F.col("__ids")).alias("duplicate_ids"),
         (F.col("rows") - F.col("__distinct_rows")).alias("duplicate_rows"),
@@ -174,7 +175,7 @@ def rows_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile(F.col("k"), ROWS_PER_ENTITY_QUANTILES).alias("__q"),
     )
     names = ["p50", "p75", "p90", "p95", "p99"]
-    return dist.crossJoin(F.broadcast(summary)).select(
+    return with_scalars(dist, summary).select(
         F.col("k").alias("rows_per_patient"),
         "patients",
         (F.col("patients") / F.col("__all")).alias("share"),
@@ -298,7 +299,7 @@ def histogram(spark: SparkSession, data_dir: str, bins: int = HISTOGRAM_BINS) ->
     counts = long.join(F.broadcast(ranges), "column_name").groupBy("column_name", b.cast("int").alias("bin")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    grid = ranges.crossJoin(spark.range(bins).select(F.col("id").cast("int").alias("bin")))
+    grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     width = span / bins
     return grid.join(counts, ["column_name", "bin"], "left").select(
         "column_name",
@@ -371,7 +372,7 @@ def class_density(spark: SparkSession, data_dir: str, points: int = DENSITY_POIN
     stats = stats.withColumn("__h", h)
     start = F.col("__lo") - 3 * F.col("__h")
     stop = F.col("__hi") + 3 * F.col("__h")
-    grid = stats.crossJoin(spark.range(points).select(F.col("id").cast("int").alias("point"))).select(
+    grid = stats.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).select(
         *keys, "point", "__n", "__h", (start + (stop - start) * F.col("point") / (points - 1)).alias("x")
     )
     values = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("__c"))

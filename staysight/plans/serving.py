@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staysight.operators.scalars import with_scalars
 from staysight.plans.common import ELIGIBLE_SQL, eligible, stays_sql, with_ctes
 from staysight.sources.encounters import DRUG_COLUMNS
 from staysight.sources.scores import INCOMING_SCHEMA, incoming_records
@@ -32,7 +33,7 @@ def cohort_defaults(cohort: DataFrame) -> DataFrame:
 def complete_records(records: DataFrame, defaults: DataFrame) -> DataFrame:
     """Fill each null of a record with its default: medians, modes, drugs ``No``, weight null."""
     d = defaults.select(*[F.col(c).alias(f"__d_{c}") for c in defaults.columns])
-    joined = records.crossJoin(F.broadcast(d))
+    joined = with_scalars(records, d)
     out = []
     for c in records.columns:
         if c in RECORD_INT_COLUMNS or c in MODE_COLUMNS:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from staysight.functions.demographics import age_midpoint
 from staysight.functions.medication import meds_changed, meds_used
 from staysight.operators.ranking import running_totals
+from staysight.operators.scalars import with_scalars
 from staysight.plans.serving import attach_history, complete_records
 from staysight.sources.encounters import COUNT_COLUMNS
 from staysight.streaming.incoming import record_stream
@@ -47,8 +48,7 @@ def percentile_among(scores: DataFrame, reference: DataFrame) -> DataFrame:
     merged = running_totals(reference.withColumn("__kind", F.lit(0)).unionByName(probes), [], ["score", "__kind"], {"__le": "c"})
     at = merged.filter(F.col("__kind") == 1).select("score", "__le")
     return (
-        scores.join(at, "score", "left")
-        .crossJoin(F.broadcast(total))
+        with_scalars(scores.join(at, "score", "left"), total)
         .withColumn("percentile", F.when(F.col("__n") > 0, 100.0 * F.col("__le") / F.col("__n")))
         .drop("__le", "__n")
     )
