@@ -1,11 +1,16 @@
 """Exact running totals and positions within very large groups.
 
 A window partitioned only by ``(model, split)`` or by a class label sends a whole group
-through one task. These helpers keep the result exact while spreading the work:
-
-1. Approximate quantiles of the leading order column give ``buckets - 1`` ordered
-   boundaries per group (or one global set). Equal keys always share a bucket, and the
-   bucket number is monotone in the key, so buckets are contiguous ranges of the order.
+through one task. These helpers keep the result exact while spreading the work once a
+group is too large for one task:
+
+0. One aggregate measures the largest group. When no group has more than
+   ``single_task_rows`` rows, a plain window per group is used (one shuffle and one sort
+   per group, each group bounded by the measured size).
+1. Otherwise, approximate quantiles of the leading order column give ``buckets - 1``
+   ordered boundaries per group (or one global set). Equal keys always share a bucket,
+   and the bucket number is monotone in the key, so buckets are contiguous ranges of
+   the order.
 2. A window over ``(group, bucket)`` gives running totals inside each bucket.
 3. Per-``(group, bucket)`` totals (a small table) are turned into offsets by a window
    over at most ``buckets`` rows per group, then joined back on ``(group, bucket)``;
@@ -21,6 +26,8 @@ from pyspark.sql import functions as F
 from staysight.operators.scalars import with_scalars
 
 DEFAULT_BUCKETS = 64
+# Largest group (rows) whose running totals are computed by one window task.
+SINGLE_TASK_ROWS = 1_000_000
 _GROUP = "__grp"
 _BUCKET = "__bucket"
 _BOUNDS = "__bounds"
@@ -71,14 +78,26 @@ def running_totals(
     include_current: bool = True,
     buckets: int = DEFAULT_BUCKETS,
     bounds_by: list[str] | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add running sums within each group, in ``order_cols`` order.
 
     ``value_cols`` maps an output name to the column it sums. With ``include_current``
     the row itself counts, else only rows strictly before it. ``order_cols`` must order
     rows totally within a group; the first one drives the buckets and takes the
-    direction given by ``descending`` (later ones are ascending tie-breaks).
+    direction given by ``descending`` (later ones are ascending tie-breaks). Groups
+    measured at no more than ``single_task_rows`` rows take one window each; larger
+    groups are spread over range buckets.
     """
+    order = [_order_expr(order_cols[0], descending)] + [F.col(c).asc() for c in order_cols[1:]]
+    upper = Window.currentRow if include_current else -1
+    largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    if largest <= single_task_rows:
+        whole = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
+        out = df
+        for name, src in value_cols.items():
+            out = out.withColumn(name, F.coalesce(F.sum(src).over(whole), F.lit(0)))
+        return out
     grouped = list(group_cols)
     data = df
     if not grouped:
@@ -92,8 +111,6 @@ def running_totals(
         buckets=buckets,
         bounds_by=bounds_by if bounds_by is not None or group_cols else [],
     )
-    order = [_order_expr(order_cols[0], descending)] + [F.col(c).asc() for c in order_cols[1:]]
-    upper = Window.currentRow if include_current else -1
     local = Window.partitionBy(*grouped, _BUCKET).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, upper
     )
@@ -127,6 +144,7 @@ def row_positions(
     descending: bool = False,
     buckets: int = DEFAULT_BUCKETS,
     out: str = "position",
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add the 1-based position of each row in ``(score, tie)`` order within its group.
 
@@ -143,6 +161,7 @@ def row_positions(
         descending=descending,
         include_current=False,
         buckets=buckets,
+        single_task_rows=single_task_rows,
     ).drop("__n")
     within = running_totals(
         df.withColumn("__one", F.lit(1)),
@@ -151,6 +170,7 @@ def row_positions(
         {"__within": "__one"},
         buckets=buckets,
         bounds_by=[],
+        single_task_rows=single_task_rows,
     ).drop("__one")
     joined = within.join(before, [*group_cols, score_col], "left")
     return joined.withColumn(out, (F.col("__before") + F.col("__within")).cast("long")).drop(

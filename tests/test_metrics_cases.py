@@ -57,11 +57,12 @@ def test_unreachable_precision_floor_gives_no_row(spark):
     assert got == {"default_0.5", "best_f1", "best_f2"}
 
 
-def test_positions_split_ties_by_row_id(six):
-    pos = row_positions(six, ["model"], "score", "row_id", buckets=3)
+@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
+def test_positions_split_ties_by_row_id(six, single_task_rows):
+    pos = row_positions(six, ["model"], "score", "row_id", buckets=3, single_task_rows=single_task_rows)
     got = {r["row_id"]: r["position"] for r in pos.collect()}
     assert got == {6: 1, 5: 2, 4: 3, 2: 4, 3: 5, 1: 6}
-    desc = row_positions(six, ["model"], "score", "row_id", descending=True, buckets=3)
+    desc = row_positions(six, ["model"], "score", "row_id", descending=True, buckets=3, single_task_rows=single_task_rows)
     got = {r["row_id"]: r["position"] for r in desc.collect()}
     assert got == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 6}
 
@@ -72,7 +73,8 @@ def test_average_percentile_example(six):
     assert got == pytest.approx(want)
 
 
-def test_running_totals_match_plain_cumsum_on_heavy_ties(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
+def test_running_totals_match_plain_cumsum_on_heavy_ties(spark, single_task_rows):
     import numpy as np
     import pandas as pd
 
@@ -81,7 +83,8 @@ def test_running_totals_match_plain_cumsum_on_heavy_ties(spark):
     pdf = pd.DataFrame({"g": rng.integers(0, 3, n), "k": np.arange(n), "v": rng.integers(0, 5, n).astype(float)})
     pdf.loc[pdf.index % 2 == 0, "v"] = 1.0  # half the rows share one value
     df = spark.createDataFrame(pdf).withColumn("one", F.lit(1))
-    out = running_totals(df, ["g"], ["v", "k"], {"c": "one"}, buckets=8).toPandas()
+    # single_task_rows=0 forces the bucketed path, the default takes one window per group
+    out = running_totals(df, ["g"], ["v", "k"], {"c": "one"}, buckets=8, single_task_rows=single_task_rows).toPandas()
     pdf = pdf.sort_values(["g", "v", "k"])
     pdf["c"] = pdf.groupby("g").cumcount() + 1
     merged = out.merge(pdf[["k", "c"]], on="k", suffixes=("", "_want"))
