@@ -214,6 +214,35 @@ def value_recode_columns() -> list[Column]:
     ] + [Med.used(_c(d)).alias(d) for d in DRUG_COLUMNS]
 
 
+# The nine column pairs multiplied by the older model study, in its order; ``age`` is the
+# decade midpoint, ``change`` 1 for a recorded medication change, ``numchange`` the number
+# of drugs whose dose went up or down.
+INTERACTION_PAIRS = [
+    ("num_medications", "time_in_hospital"),
+    ("num_medications", "num_procedures"),
+    ("time_in_hospital", "num_lab_procedures"),
+    ("num_medications", "num_lab_procedures"),
+    ("num_medications", "number_diagnoses"),
+    ("age", "number_diagnoses"),
+    ("change", "num_medications"),
+    ("number_diagnoses", "time_in_hospital"),
+    ("num_medications", "numchange"),
+]
+
+
+def numeric_interaction_columns() -> list[Column]:
+    inputs = {
+        "age": D.age_midpoint(_c("age")),
+        "change": F.coalesce(_c("change") == "Ch", F.lit(False)).cast("double"),
+        "numchange": Med.meds_changed().cast("double"),
+    }
+
+    def value(name: str) -> Column:
+        return inputs.get(name, _c(name).cast("double"))
+
+    return [(value(a) * value(b)).alias(f"{a}|{b}") for a, b in INTERACTION_PAIRS]
+
+
 # ---------------------------------------------------------------- single-family jobs
 
 
@@ -296,6 +325,11 @@ def categorical_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_stay(spark, data_dir, categorical_cross_columns())
 
 
+def numeric_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products of nine count pairs per stay, named ``a|b``."""
+    return _per_stay(spark, data_dir, numeric_interaction_columns())
+
+
 def value_recode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged integer codes of ids, two-valued text, drug use and labs."""
     return _per_stay(spark, data_dir, value_recode_columns())
@@ -622,6 +656,21 @@ MEDICATION_SUMMARY_SQL = with_ctes(stays_sql()) + "\nSELECT encounter_id, " + (
     + "CAST(coalesce(change = 'Ch', false) AS INT) AS any_medication_changed"
 ) + " FROM stays"
 
+def _numeric_interactions_sql() -> str:
+    inputs = {
+        "age": f"CAST({_SQL_DECADE} + 5 AS DOUBLE)",
+        "change": "CAST(coalesce(change = 'Ch', false) AS DOUBLE)",
+        "numchange": "CAST(" + " + ".join(f"CAST(coalesce({d} IN ('Up', 'Down'), false) AS INT)" for d in DRUG_COLUMNS) + " AS DOUBLE)",
+    }
+    cols = ", ".join(
+        f"{inputs.get(a, f'CAST({a} AS DOUBLE)')} * {inputs.get(b, f'CAST({b} AS DOUBLE)')} AS \"{a}|{b}\""
+        for a, b in INTERACTION_PAIRS
+    )
+    return with_ctes(stays_sql()) + f"\nSELECT encounter_id, {cols} FROM stays"
+
+
+NUMERIC_INTERACTIONS_SQL = _numeric_interactions_sql()
+
 UTILIZATION_TOTALS_SQL = with_ctes(stays_sql()) + """
 SELECT encounter_id, number_outpatient + number_emergency + number_inpatient AS service_utilization,
   ln(1 + number_outpatient) AS log1p_number_outpatient, ln(1 + number_emergency) AS log1p_number_emergency,

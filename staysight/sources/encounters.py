@@ -90,6 +90,40 @@ def read_encounters(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENCOUNTER_SCHEMA).parquet(path)
 
 
+def read_encounters_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headered CSV export with the declared schema.
+
+    Only ``?`` marks a missing value (it is read as null in every column); ``None`` and
+    empty text are kept as text. The result feeds :func:`stays_from_export` like the
+    Parquet export does.
+    """
+    return (
+        spark.read.schema(ENCOUNTER_SCHEMA)
+        .option("header", True)
+        .option("nullValue", MISSING_TEXT)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+
+
+def write_encounters_csv(df: DataFrame, path: str) -> None:
+    """Write an export as headered CSV with ``?`` for missing values (readable by
+    :func:`read_encounters_csv`). Spaces around text are kept, since they are part of
+    the stored values."""
+    (
+        df.write.option("header", True)
+        .option("nullValue", MISSING_TEXT)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .mode("error")
+        .csv(path)
+    )
+
+
 def null_sentinels(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Read the literal ``?`` as null in the given (default: all string) columns."""
     targets = set(columns if columns is not None else STRING_COLUMNS)
