@@ -31,3 +31,14 @@ def test_csv_keeps_none_and_empty_text(spark):
     got = spark.read.option("header", True).option("nullValue", "?").option("emptyValue", "").schema("a string, b string").csv(path)
     rows = sorted((r["a"], r["b"]) for r in got.collect())
     assert rows == [("", "x"), ("None", None)]
+
+
+def test_report_csv_round_trip(spark, sf0001):
+    from staysight.plans.evaluation import lift_table
+    from staysight.plans.sinks import write_report_csv
+
+    report = lift_table(spark, sf0001)
+    folder = os.path.join(tempfile.mkdtemp(prefix="report-"), "lift")
+    write_report_csv(report, folder)
+    back = spark.read.option("header", True).schema(report.schema).csv(folder)
+    assert_frames_match(back.toPandas(), report.toPandas())
