@@ -26,7 +26,9 @@ def filled(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(MISSING))
 
 
-def _collect_small(state: DataFrame, limit: int = MAX_LITERAL_STATE) -> list | None:
+def collect_small(state: DataFrame, limit: int = MAX_LITERAL_STATE) -> list | None:
+    """The rows of a fitted state table when it has at most ``limit`` rows, else None
+    (only ``limit + 1`` rows are ever brought to the driver)."""
     rows = state.limit(limit + 1).collect()
     return None if len(rows) > limit else rows
 
@@ -50,7 +52,7 @@ def fit_rare_categories(train: DataFrame, columns: list[str], min_count: int = 1
 
 def apply_rare_categories(df: DataFrame, keep: DataFrame, columns: list[str]) -> DataFrame:
     """Kept values stay, every other value (unseen ones too) becomes ``Other``."""
-    rows = _collect_small(keep.select("column_name", "value"))
+    rows = collect_small(keep.select("column_name", "value"))
     out = df
     if rows is not None:
         by_col: dict[str, list[str]] = {c: [] for c in columns}
@@ -117,7 +119,7 @@ def fit_vocabulary(train: DataFrame, columns: list[str]) -> DataFrame:
 
 def apply_ordinal(df: DataFrame, vocab: DataFrame, columns: list[str], suffix: str = "_code", unseen: int = -1) -> DataFrame:
     """Add ``<column><suffix>``: the value's slot in the vocabulary, ``unseen`` when absent."""
-    rows = _collect_small(vocab)
+    rows = collect_small(vocab)
     out = df
     if rows is not None:
         maps: dict[str, list] = {c: [] for c in columns}

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staysight.operators import metrics as M
+from staysight.operators.encoders import collect_small
 from staysight.operators.profile import long_format, moments, nan_to_null
 from staysight.operators.ranking import running_totals
 from staysight.operators.scalars import with_scalars
@@ -421,25 +422,48 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman correlations of the counts and the label, all pairs.
 
     Spearman is Pearson over average ranks: per-variable distinct values get their
-    average rank from a distributed running count, and are joined back by value. Both
-    matrices are then single aggregates of pairwise ``corr``.
+    average rank from a distributed running count. When the distinct values are few
+    (checked count), the ranks are compiled into map lookups and both matrices come from
+    one aggregate of pairwise ``corr`` over one scan; otherwise ranks are joined back by
+    value and pivoted to one row per stay.
     """
     e = eligible(spark, data_dir).select("encounter_id", *[F.col(c).cast("double").alias(c) for c in CORRELATION_VARIABLES])
     long = long_format(e, CORRELATION_VARIABLES, keep=["encounter_id"], cast=None)
     distinct = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("__t"))
     before = running_totals(distinct, ["column_name"], ["value"], {"__lower": "__t"}, include_current=False)
     ranks = before.select("column_name", "value", (F.col("__lower") + (F.col("__t") + 1) / 2.0).alias("rank"))
-    ranked = long.join(ranks, ["column_name", "value"]).groupBy("encounter_id").agg(
-        *[F.max(F.when(F.col("column_name") == c, F.col("rank"))).alias(c) for c in CORRELATION_VARIABLES]
-    )
     pairs = [(a, b) for a in CORRELATION_VARIABLES for b in CORRELATION_VARIABLES]
 
-    def matrix(df: DataFrame, method: str) -> DataFrame:
-        wide = df.agg(*[F.corr(a, b).alias(f"{a}__{b}") for a, b in pairs])
-        stack = ", ".join(f"'{a}', '{b}', `{a}__{b}`" for a, b in pairs)
+    def stacked(wide: DataFrame, method: str, prefix: str) -> DataFrame:
+        stack = ", ".join(f"'{a}', '{b}', `{prefix}{a}__{b}`" for a, b in pairs)
         return wide.select(F.lit(method).alias("method"), F.expr(f"stack({len(pairs)}, {stack}) as (column_a, column_b, corr)"))
 
-    both = matrix(e, "pearson").unionByName(matrix(ranked, "spearman")).withColumn("corr", nan_to_null(F.col("corr")))
+    small = collect_small(ranks)
+    if small is not None:
+        # Few distinct values: ranks become map lookups, and both methods are one
+        # aggregate over one scan of the stays.
+        by_col: dict[str, list] = {c: [] for c in CORRELATION_VARIABLES}
+        for r in small:
+            by_col[r["column_name"]] += [F.lit(r["value"]), F.lit(r["rank"])]
+        ranked = [
+            (F.create_map(*by_col[c])[F.col(c)] if by_col[c] else F.lit(None).cast("double")).alias(f"__r_{c}")
+            for c in CORRELATION_VARIABLES
+        ]
+        wide = e.select(*CORRELATION_VARIABLES, *ranked).agg(
+            *[F.corr(a, b).alias(f"p_{a}__{b}") for a, b in pairs],
+            *[F.corr(f"__r_{a}", f"__r_{b}").alias(f"s_{a}__{b}") for a, b in pairs],
+        )
+        both = stacked(wide, "pearson", "p_").unionByName(stacked(wide, "spearman", "s_"))
+    else:
+        ranked_rows = long.join(ranks, ["column_name", "value"]).groupBy("encounter_id").agg(
+            *[F.max(F.when(F.col("column_name") == c, F.col("rank"))).alias(c) for c in CORRELATION_VARIABLES]
+        )
+
+        def matrix(df: DataFrame, method: str) -> DataFrame:
+            return stacked(df.agg(*[F.corr(a, b).alias(f"{a}__{b}") for a, b in pairs]), method, "")
+
+        both = matrix(e, "pearson").unionByName(matrix(ranked_rows, "spearman"))
+    both = both.withColumn("corr", nan_to_null(F.col("corr")))
     strength = both.filter((F.col("method") == "pearson") & (F.col("column_b") == "label")).select(
         F.col("column_a"), F.abs(F.col("corr")).alias("__s")
     )
