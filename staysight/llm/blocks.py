@@ -61,9 +61,8 @@ def _numbers(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     space = np.concatenate([[True], _SPACE[data], [True]])
     edge = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edge[::2], edge[1::2]
-    size = 1 << max(16, len(data).bit_length())
-    total = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[data] * _powers(int(ODD), size)[: len(data)], dtype=np.uint64)])
-    return mix((total[ends] - total[starts]) * _powers(int(_INVERSE), size)[starts]), starts
+    sums, factors = prefix_sums(data)
+    return mix((sums[ends] - sums[starts]) * factors[starts]), starts
 
 
 def word_numbers(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -100,3 +99,15 @@ def mix(keys: np.ndarray) -> np.ndarray:
 def runs(owners: np.ndarray, count: int) -> np.ndarray:
     """Where each owner's part of a sorted array starts, and the end."""
     return np.searchsorted(owners, np.arange(count + 1))
+
+
+
+def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums over bytes, and factors that take a place back out of them.
+
+    ``mix((sums[b] - sums[a]) * factors[a])`` numbers the bytes from ``a`` to ``b``, alike
+    wherever they stand.
+    """
+    size = 1 << max(16, len(data).bit_length())
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[data] * _powers(int(ODD), size)[: len(data)], dtype=np.uint64)])
+    return sums, _powers(int(_INVERSE), size)
