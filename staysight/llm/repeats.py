@@ -19,7 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysight.llm.blocks import in_blocks, mix, prefix_sums, runs
@@ -104,7 +105,7 @@ def earliest_owner(parts: list[bytes], owners: np.ndarray, length: int = LENGTH)
     return [least[s : s + max(0, n - length + 1)] for s, n in zip(starts, sizes)]
 
 
-def _stretches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+def _stretches(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Number of the text, first and last string, anchor hash and content hash of every stretch."""
     at = 0
     while at < len(texts):
@@ -114,24 +115,24 @@ def _stretches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
             to += 1
         data = np.frombuffer(BREAK.join(texts[at:to]) + BREAK, np.uint8)
         lengths = np.array([len(t) + 1 for t in texts[at:to]])
-        if len(data) > LENGTH:
+        if len(data) > length:
             sums, factors = prefix_sums(data)
             n = len(data) - GRAM + 1
             hashes = mix((sums[GRAM:] - sums[:n]) * factors[:n])
             # The high half of the hash over the place: a minimum finds the first least hash.
             least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(n, dtype=np.uint64)
-            width, span = LENGTH - GRAM + 1, 1
+            width, span = length - GRAM + 1, 1
             while 2 * span <= width:
                 least, span = np.minimum(least[:-span], least[span:]), 2 * span
             least = np.minimum(least[: len(least) - width + span], least[width - span :])
             text = np.repeat(np.arange(to - at), lengths)[: len(least)]
-            last = np.cumsum(lengths) - 1 - LENGTH
+            last = np.cumsum(lengths) - 1 - length
             starts = np.flatnonzero(np.arange(len(least)) <= last[text])
             anchor = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
             if len(starts):
                 new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (np.diff(starts) != 1)]))
                 first, end = starts[new], starts[np.append(new[1:] - 1, len(starts) - 1)]
-                content = mix((sums[end + LENGTH] - sums[first]) * factors[first])
+                content = mix((sums[end + length] - sums[first]) * factors[first])
                 own = text[first]
                 base = (np.cumsum(lengths) - lengths)[own]
                 yield own + at, first - base, end - base, hashes[anchor[new]], content
@@ -141,11 +142,11 @@ def _stretches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
 class _Block:
     """The stretches of a block of documents, and the distinct ones in an order that all tasks agree on."""
 
-    def __init__(self, block: pd.DataFrame, shards: int):
+    def __init__(self, block: pd.DataFrame, shards: int, length: int):
         self.rows = block["row"].to_numpy()
         self.ids = block["doc_id"].astype("Int64").fillna(NO_ID).to_numpy(np.int64)
         self.texts = [(t or "").encode("utf-8", "surrogatepass") for t in block["text"]]
-        parts = list(_stretches(self.texts))
+        parts = list(_stretches(self.texts, length))
         none = [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)] * 2
         self.text, self.first, self.last, anchor, content = (np.concatenate(x) for x in zip(*parts)) if parts else none
         self.shard = ((anchor >> np.uint64(40)) % np.uint64(shards)).astype(np.int64)
@@ -186,16 +187,16 @@ ASKED = "shard int, block int, keys binary, contents binary, docs binary, counts
 FOUND = "block int, row long, starts binary, ends binary, part int, doc long, texts array<binary>, places array<int>"
 
 
-def repeated_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, *columns: Column) -> tuple[DataFrame, DataFrame]:
     """Blocks of documents, and the byte spans of each that an earlier document holds.
 
     The spans of a document come in several rows and may overlap.
     """
-    blocks = in_blocks(docs, F.xxhash64("doc_id", "text").alias("row"))
+    blocks = in_blocks(docs, F.xxhash64("doc_id", "text").alias("row"), *columns)
     shards = blocks.shards
 
     def ask(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        own = _Block(rows, shards)
+        own = _Block(rows, shards, length)
         at, out = runs(own.shard[own.chosen], shards), []
         for s in np.flatnonzero(np.diff(at)):
             part = own.chosen[at[s] : at[s + 1]]
@@ -218,7 +219,7 @@ def repeated_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         return pd.DataFrame({"block": asked["block"], "shard": key[0], "codes": [codes[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]})
 
     def settle(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        own, out = _Block(rows, shards), []
+        own, out = _Block(rows, shards, length), []
         columns = ["block", "row", "starts", "ends", "part", "doc", "texts", "places"]
         if not len(own.text):
             return pd.DataFrame(out, columns=columns)
@@ -229,7 +230,7 @@ def repeated_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         at = runs(own.text[drop], len(own.texts))
         for t in np.flatnonzero(np.diff(at)):
             part = drop[at[t] : at[t + 1]]
-            starts, ends = _merge(own.first[part], own.last[part] + LENGTH)
+            starts, ends = _merge(own.first[part], own.last[part] + length)
             out.append((block, own.rows[t], starts.astype("<i4").tobytes(), ends.astype("<i4").tobytes(), None, None, None, None))
         # What needs a comparison goes to the part of its anchor, a row for each document there.
         open_ = np.flatnonzero(codes == COMPARE)
@@ -239,7 +240,7 @@ def repeated_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         heads = np.flatnonzero(np.concatenate([[True], (np.diff(part_of) != 0) | (np.diff(own.text[open_]) != 0)]))[: len(open_)]
         for a, b in zip(heads, np.append(heads[1:], len(open_))):
             t, some = own.text[open_[a]], open_[a:b]
-            texts = [own.texts[t][i : j + LENGTH] for i, j in zip(own.first[some], own.last[some])]
+            texts = [own.texts[t][i : j + length] for i, j in zip(own.first[some], own.last[some])]
             out.append((block, own.rows[t], None, None, int(part_of[a]), int(own.ids[t]), texts, own.first[some].astype(np.int32)))
         return pd.DataFrame(out, columns=columns).astype({"part": "Int32", "doc": "Int64"})
 
@@ -247,13 +248,13 @@ def repeated_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         counts = rows["texts"].map(len).to_numpy()
         row, place = np.repeat(np.arange(len(rows)), counts), np.concatenate(rows["places"].to_list())
         doc = rows["doc"].to_numpy(np.int64)[row]
-        least = earliest_owner([x for texts in rows["texts"] for x in texts], doc)
+        least = earliest_owner([x for texts in rows["texts"] for x in texts], doc, length)
         hits = [np.flatnonzero(m < d) + p for m, d, p in zip(least, doc, place)]
         out = []
         for r, (a, b) in enumerate(zip(np.cumsum(counts) - counts, np.cumsum(counts))):
             at = np.concatenate(hits[a:b])
             if len(at):
-                starts, ends = _merge(at, at + LENGTH)
+                starts, ends = _merge(at, at + length)
                 out.append((rows["block"].iloc[r], rows["row"].iloc[r], starts.astype("<i4").tobytes(), ends.astype("<i4").tobytes()))
         return pd.DataFrame(out, columns=["block", "row", "starts", "ends"])
 
@@ -299,19 +300,26 @@ def digest_kept(docs: DataFrame) -> DataFrame:
     return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInPandas(digest, schema)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the remaining ``text`` of each document, as :func:`digest_kept` judges it.
+def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The documents with all their columns, each ``text`` without what an earlier document holds.
 
-    A character that loses only some of its bytes goes as a whole.
+    Strings of ``length`` bytes count as in :func:`digest_kept`. A character that loses only
+    some of its bytes goes as a whole.
     """
-
-    def cut(rows: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
-        found = _spans_by_row(spans)
-        texts = [None if t is None else _without(t.encode("utf-8", "surrogatepass"), found.get(r)).decode("utf-8", "ignore") for r, t in zip(rows["row"], rows["text"])]
-        return pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "text": texts})
-
-    blocks, spans = repeated_spans(docs)
-    return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInPandas(cut, "doc_id long, text string")
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    names = [f"_{k}" for k in range(len(others))]
+
+    def cut(rows: pa.Table, spans: pa.Table) -> pa.Table:
+        found = _spans_by_row(spans.to_pandas())
+        texts = [None if t is None else _without(t.encode("utf-8", "surrogatepass"), found.get(r)).decode("utf-8", "ignore") for r, t in zip(rows["row"].to_pylist(), rows["text"].to_pylist())]
+        kept = rows.select(["doc_id", *names])
+        return kept.append_column("text", pa.array(texts, rows["text"].type))
+
+    blocks, spans = repeated_spans(docs, length, *(F.col(c).alias(n) for c, n in zip(others, names)))
+    schema = blocks.select("doc_id", *names, "text").schema
+    left = blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(cut, schema)
+    back = dict(zip(others, names))
+    return left.select(*(F.col(back.get(c, c)).alias(c) for c in docs.columns))
 
 
 def digest_documents(spark: SparkSession, data_dir: str) -> DataFrame:

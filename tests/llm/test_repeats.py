@@ -71,3 +71,11 @@ def test_digests_equal_brute_force(spark, monkeypatch):
     assert repeats.digest_kept(frame.limit(0)).count() == 0
     again = repeats.digest_kept(spark.createDataFrame([(5, "z" * 60), (5, "z" * 60), (None, "z" * 60)], "doc_id long, text string")).collect()
     assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in again) == [(0, 60), (5, 0), (5, 0)]
+
+
+def test_removal_keeps_other_columns(spark):
+    shared = "é" * 40 + "shared passage " * 9
+    rows = [(1, "one " + shared, None, 2**60 + 1), (2, "two " + shared + "end", "x", None), (3, None, "y", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string, block long")
+    got = sorted(map(tuple, repeats.remove_repeats(docs, 100).collect()))
+    assert got == [rows[0], (2, "twoend", "x", None), rows[2]]
