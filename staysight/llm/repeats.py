@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysight.llm.blocks import in_blocks, mix, prefix_sums, runs
-from staysight.session import cut_lineage
 
 LENGTH = 50
 GRAM = 18
 #: Text whose anchors are found at once; a longer single text is read alone.
 CHUNK_BYTES = 1 << 21
+#: Parts that a shard's open stretches are compared in.
+PARTS_PER_SHARD = 4
 #: Never a byte of UTF-8.
 BREAK = b"\xff"
 NO_ID = np.iinfo(np.int64).max
@@ -44,7 +45,7 @@ def _order(text: np.ndarray, depth: int) -> np.ndarray:
     rank = np.ndarray((len(text),), ">u8", padded.tobytes(), strides=(1,)).astype(np.uint64)
     known = 8
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         own = rank[order]
         place = np.concatenate([[0], np.cumsum(own[1:] != own[:-1])]).astype(np.uint64)
         if known >= depth or place[-1] == len(text) - 1:
@@ -72,13 +73,19 @@ def common_prefix_groups(text: np.ndarray, length: int) -> tuple[np.ndarray, np.
     heads[np.cumsum(np.bincount(before, minlength=256))] = True
     border = np.zeros(n + 1, bool)
     border[[0, n]] = True
-    places, owners = np.arange(n), np.zeros(n, np.int64)
+    places, owners, owner_of = np.arange(n), np.zeros(n, np.int64), np.empty(n, np.int64)
     for _ in range(length):
-        moved = step[places]
-        sort = np.argsort(moved, kind="stable")
-        moved, owners = moved[sort], owners[sort]
-        if not len(moved):
+        if not len(places):
             break
+        moved = step[places]
+        owner_of[moved] = owners
+        if len(moved) > n // 32:
+            reached = np.zeros(n, bool)
+            reached[moved] = True
+            moved = np.flatnonzero(reached)
+        else:
+            moved = np.sort(moved)
+        owners = owner_of[moved]
         first = np.concatenate([[True], (owners[1:] != owners[:-1]) | (np.diff(moved) != 1) | heads[moved[1:]]])
         starts = np.flatnonzero(first)
         ends = moved[np.concatenate([starts[1:] - 1, [len(moved) - 1]])] + 1
@@ -231,10 +238,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, *columns: Column) -> t
         for t in np.flatnonzero(np.diff(at)):
             part = drop[at[t] : at[t + 1]]
             starts, ends = _merge(own.first[part], own.last[part] + length)
-            out.append((block, own.rows[t], starts.astype("<i4").tobytes(), ends.astype("<i4").tobytes(), None, None, None, None))
+            out.append((block, own.rows[t], starts.astype("<i4").tobytes(), ends.astype("<i4").tobytes(), block % (PARTS_PER_SHARD * shards), None, None, None))
         # What needs a comparison goes to the part of its anchor, a row for each document there.
         open_ = np.flatnonzero(codes == COMPARE)
-        part_of = (own.key[open_] % np.uint64(4 * shards)).astype(np.int64) * shards + own.shard[open_]
+        part_of = (own.key[open_] % np.uint64(PARTS_PER_SHARD)).astype(np.int64) * shards + own.shard[open_]
         order = np.lexsort((own.text[open_], part_of))
         open_, part_of = open_[order], part_of[order]
         heads = np.flatnonzero(np.concatenate([[True], (np.diff(part_of) != 0) | (np.diff(own.text[open_]) != 0)]))[: len(open_)]
@@ -245,6 +252,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, *columns: Column) -> t
         return pd.DataFrame(out, columns=columns).astype({"part": "Int32", "doc": "Int64"})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        settled = rows["texts"].isna()
+        known, rows = rows.loc[settled, ["block", "row", "starts", "ends"]], rows[~settled]
+        if not len(rows):
+            return known
         counts = rows["texts"].map(len).to_numpy()
         row, place = np.repeat(np.arange(len(rows)), counts), np.concatenate(rows["places"].to_list())
         doc = rows["doc"].to_numpy(np.int64)[row]
@@ -256,13 +267,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, *columns: Column) -> t
             if len(at):
                 starts, ends = _merge(at, at + length)
                 out.append((rows["block"].iloc[r], rows["row"].iloc[r], starts.astype("<i4").tobytes(), ends.astype("<i4").tobytes()))
-        return pd.DataFrame(out, columns=["block", "row", "starts", "ends"])
+        return pd.concat([known, pd.DataFrame(out, columns=["block", "row", "starts", "ends"])])
 
     answers = blocks.docs.groupBy("block").applyInPandas(ask, ASKED).groupBy("shard").applyInPandas(answer, "block int, shard int, codes binary")
-    found = cut_lineage(blocks.docs.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(settle, FOUND))
-    spans = "block int, row long, starts binary, ends binary"
-    compared = found.where("part is not null").groupBy("part").applyInPandas(compare, spans)
-    return blocks.docs, found.where("part is null").select("block", "row", "starts", "ends").unionByName(compared)
+    found = blocks.docs.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(settle, FOUND)
+    # Settled spans take the same way, so that all of this is one chain and runs once.
+    return blocks.docs, found.groupBy("part").applyInPandas(compare, "block int, row long, starts binary, ends binary")
 
 
 def _spans_by_row(spans: pd.DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
