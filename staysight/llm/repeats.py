@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysight.llm.blocks import in_blocks, mix, prefix_sums, runs
+from staysight.llm.blocks import ODD, in_blocks, mix, prefix_sums, runs
 
 LENGTH = 50
 GRAM = 18
@@ -158,17 +158,18 @@ class _Block:
         self.text, self.first, self.last, anchor, content = (np.concatenate(x) for x in zip(*parts)) if parts else none
         self.shard = ((anchor >> np.uint64(40)) % np.uint64(shards)).astype(np.int64)
         self.key, self.content, self.doc = anchor & _MASK, content & _MASK, self.ids[self.text]
-        order = np.lexsort((self.doc, self.content, self.key))
-        same = (np.diff(self.key[order]) == 0) & (np.diff(self.content[order]) == 0)
-        head = np.concatenate([[True], ~same])[: len(order)]
-        #: The distinct stretch that each is a copy of, and the first document with it here.
+        form = mix(anchor * ODD + content)
+        order = np.argsort(form)
+        heads = np.flatnonzero(np.concatenate([[True], np.diff(form[order]) != 0]))[: len(order)]
+        chosen, least = order[heads], np.minimum.reduceat(self.doc[order], heads) if len(order) else self.doc
+        rank = np.lexsort((least, self.shard[chosen]))
+        #: One of each distinct stretch, and the first document here that has it.
+        self.chosen, self.least = chosen[rank], least[rank]
+        place = np.empty(len(rank), np.int64)
+        place[rank] = np.arange(len(rank))
+        #: Which distinct stretch each is a copy of.
         self.kind = np.empty(len(order), np.int64)
-        self.kind[order] = np.cumsum(head) - 1
-        chosen = order[head]
-        rank = np.lexsort((self.content[chosen], self.key[chosen], self.doc[chosen], self.shard[chosen]))
-        self.chosen, back = chosen[rank], np.empty(len(rank), np.int64)
-        back[rank] = np.arange(len(rank))
-        self.kind = back[self.kind] if len(rank) else self.kind
+        self.kind[order] = np.repeat(place, np.diff(np.append(heads, len(order))))
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -207,7 +208,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, *columns: Column) -> t
         at, out = runs(own.shard[own.chosen], shards), []
         for s in np.flatnonzero(np.diff(at)):
             part = own.chosen[at[s] : at[s + 1]]
-            ids, counts = np.unique(own.doc[part], return_counts=True)
+            ids, counts = np.unique(own.least[at[s] : at[s + 1]], return_counts=True)
             out.append((int(s), key[0], _pack(own.key[part]), _pack(own.content[part]), ids.tobytes(), counts.astype("<u4").tobytes()))
         return pd.DataFrame(out, columns=["shard", "block", "keys", "contents", "docs", "counts"])
 
@@ -232,7 +233,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, *columns: Column) -> t
             return pd.DataFrame(out, columns=columns)
         block = int(rows["block"].iloc[0])
         codes = np.frombuffer(b"".join(answers.sort_values("shard")["codes"]), np.uint8)[own.kind]
-        codes = np.where(own.doc > own.doc[own.chosen][own.kind], DROP, codes)
+        codes = np.where(own.doc > own.least[own.kind], DROP, codes)
         drop = np.flatnonzero(codes == DROP)
         at = runs(own.text[drop], len(own.texts))
         for t in np.flatnonzero(np.diff(at)):
