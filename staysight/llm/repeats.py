@@ -99,6 +99,8 @@ def common_prefix_groups(text: np.ndarray, length: int) -> tuple[np.ndarray, np.
 
 def earliest_owner(parts: list[bytes], owners: np.ndarray, length: int = LENGTH) -> list[np.ndarray]:
     """For each part, the least owner of any part that holds the ``length`` bytes from each place on."""
+    if not parts:
+        return []
     text = np.frombuffer(BREAK + BREAK.join(parts) + BREAK, np.uint8)
     sizes = np.array([len(p) for p in parts])
     starts = 1 + np.cumsum(sizes + 1) - (sizes + 1)
@@ -112,8 +114,25 @@ def earliest_owner(parts: list[bytes], owners: np.ndarray, length: int = LENGTH)
     return [least[s : s + max(0, n - length + 1)] for s, n in zip(starts, sizes)]
 
 
+def may_share(parts: list[bytes], anchors: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """Whether each part may have a string of ``length`` bytes around its anchor in common with another.
+
+    Such a string reaches half of its other bytes beyond the anchor, on the left or the right,
+    so the parts agree in the anchor and as many bytes on that side.
+    """
+    sizes, half = np.array([len(p) for p in parts]), (length - GRAM) // 2
+    sums, factors = prefix_sums(np.frombuffer(b"".join(parts), np.uint8))
+    starts, found = np.cumsum(sizes) - sizes, np.zeros(len(parts), bool)
+    for low, high in ((anchors - half, anchors + GRAM), (anchors, anchors + GRAM + half)):
+        inside = np.flatnonzero((low >= 0) & (high <= sizes))
+        a, b = (starts + low)[inside], (starts + high)[inside]
+        _, place, counts = np.unique(mix((sums[b] - sums[a]) * factors[a]), return_inverse=True, return_counts=True)
+        found[inside] |= counts[place] > 1
+    return found
+
+
 def _stretches(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Number of the text, first and last string, anchor hash and content hash of every stretch."""
+    """Number of the text, first and last string, anchor, its hash and the content's, of every stretch."""
     at = 0
     while at < len(texts):
         to, size = at, 0
@@ -142,7 +161,7 @@ def _stretches(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ..
                 content = mix((sums[end + length] - sums[first]) * factors[first])
                 own = text[first]
                 base = (np.cumsum(lengths) - lengths)[own]
-                yield own + at, first - base, end - base, hashes[anchor[new]], content
+                yield own + at, first - base, end - base, anchor[new] - base, hashes[anchor[new]], content
         at = to
 
 
@@ -154,8 +173,8 @@ class _Block:
         self.ids = block["doc_id"].astype("Int64").fillna(NO_ID).to_numpy(np.int64)
         self.texts = [(t or "").encode("utf-8", "surrogatepass") for t in block["text"]]
         parts = list(_stretches(self.texts, length))
-        none = [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)] * 2
-        self.text, self.first, self.last, anchor, content = (np.concatenate(x) for x in zip(*parts)) if parts else none
+        none = [np.zeros(0, np.int64)] * 4 + [np.zeros(0, np.uint64)] * 2
+        self.text, self.first, self.last, self.anchor, anchor, content = (np.concatenate(x) for x in zip(*parts)) if parts else none
         self.shard = ((anchor >> np.uint64(40)) % np.uint64(shards)).astype(np.int64)
         self.key, self.content, self.doc = anchor & _MASK, content & _MASK, self.ids[self.text]
         form = mix(anchor * ODD + content)
@@ -192,7 +211,7 @@ def _merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 ASKED = "shard int, block int, keys binary, contents binary, docs binary, counts binary"
-FOUND = "block int, row long, starts binary, ends binary, part int, doc long, texts array<binary>, places array<int>"
+FOUND = "block int, row long, starts binary, ends binary, part int, doc long, texts array<binary>, places array<int>, anchors array<int>"
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, *columns: Column) -> tuple[DataFrame, DataFrame]:
@@ -228,7 +247,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, *columns: Column) -> t
 
     def settle(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         own, out = _Block(rows, shards, length), []
-        columns = ["block", "row", "starts", "ends", "part", "doc", "texts", "places"]
+        columns = ["block", "row", "starts", "ends", "part", "doc", "texts", "places", "anchors"]
         if not len(own.text):
             return pd.DataFrame(out, columns=columns)
         block = int(rows["block"].iloc[0])
@@ -239,7 +258,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, *columns: Column) -> t
         for t in np.flatnonzero(np.diff(at)):
             part = drop[at[t] : at[t + 1]]
             starts, ends = _merge(own.first[part], own.last[part] + length)
-            out.append((block, own.rows[t], starts.astype("<i4").tobytes(), ends.astype("<i4").tobytes(), block % (PARTS_PER_SHARD * shards), None, None, None))
+            out.append((block, own.rows[t], starts.astype("<i4").tobytes(), ends.astype("<i4").tobytes(), block % (PARTS_PER_SHARD * shards), None, None, None, None))
         # What needs a comparison goes to the part of its anchor, a row for each document there.
         open_ = np.flatnonzero(codes == COMPARE)
         part_of = (own.key[open_] % np.uint64(PARTS_PER_SHARD)).astype(np.int64) * shards + own.shard[open_]
@@ -249,7 +268,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, *columns: Column) -> t
         for a, b in zip(heads, np.append(heads[1:], len(open_))):
             t, some = own.text[open_[a]], open_[a:b]
             texts = [own.texts[t][i : j + length] for i, j in zip(own.first[some], own.last[some])]
-            out.append((block, own.rows[t], None, None, int(part_of[a]), int(own.ids[t]), texts, own.first[some].astype(np.int32)))
+            out.append((block, own.rows[t], None, None, int(part_of[a]), int(own.ids[t]), texts, own.first[some].astype(np.int32), (own.anchor - own.first)[some].astype(np.int32)))
         return pd.DataFrame(out, columns=columns).astype({"part": "Int32", "doc": "Int64"})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -260,8 +279,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, *columns: Column) -> t
         counts = rows["texts"].map(len).to_numpy()
         row, place = np.repeat(np.arange(len(rows)), counts), np.concatenate(rows["places"].to_list())
         doc = rows["doc"].to_numpy(np.int64)[row]
-        least = earliest_owner([x for texts in rows["texts"] for x in texts], doc, length)
-        hits = [np.flatnonzero(m < d) + p for m, d, p in zip(least, doc, place)]
+        texts = [x for texts in rows["texts"] for x in texts]
+        open_ = np.flatnonzero(may_share(texts, np.concatenate(rows["anchors"].to_list()), length))
+        least = earliest_owner([texts[i] for i in open_], doc[open_], length)
+        hits = [place[:0]] * len(texts)
+        for i, own in zip(open_, least):
+            hits[i] = np.flatnonzero(own < doc[i]) + place[i]
         out = []
         for r, (a, b) in enumerate(zip(np.cumsum(counts) - counts, np.cumsum(counts))):
             at = np.concatenate(hits[a:b])
