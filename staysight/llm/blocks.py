@@ -43,7 +43,7 @@ _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 #: A fixed random number for each byte, an odd multiplier and its inverse modulo 2**64.
 _BYTE = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
 _INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
-_CHUNK = 1 << 22
+_CHUNK = 1 << 20
 
 
 @lru_cache(maxsize=4)

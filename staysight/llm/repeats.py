@@ -28,7 +28,7 @@ from staysight.llm.blocks import ODD, in_blocks, mix, prefix_sums, runs
 LENGTH = 50
 GRAM = 18
 #: Text whose anchors are found at once; a longer single text is read alone.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 #: Parts that a shard's open stretches are compared in.
 PARTS_PER_SHARD = 4
 #: Never a byte of UTF-8.
