@@ -84,7 +84,7 @@ def meds_changed() -> Column:
 def medication_detail_columns() -> list[Column]:
     """The 25 status-count, drug-class and insulin columns."""
     cols = [
-        count_over(DRUG_COLUMNS, lambda s: is_status(s, "No")).alias("med_count_no"),
+        count_over(DRUG_COLUMNS, lambda s: is_status(F.coalesce(s, F.lit("No")), "No")).alias("med_count_no"),
         count_over(DRUG_COLUMNS, lambda s: is_status(s, "Steady")).alias("med_count_steady"),
         count_over(DRUG_COLUMNS, lambda s: is_status(s, "Up")).alias("med_count_up"),
         count_over(DRUG_COLUMNS, lambda s: is_status(s, "Down")).alias("med_count_down"),

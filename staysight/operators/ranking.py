@@ -98,6 +98,7 @@ def running_totals(
         for name, src in value_cols.items():
             out = out.withColumn(name, F.coalesce(F.sum(src).over(whole), F.lit(0)))
         return out
+    buckets = max(buckets, -(-largest // SINGLE_TASK_ROWS))  # a bucket stays within one task's rows
     grouped = list(group_cols)
     data = df
     if not grouped:

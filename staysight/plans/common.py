@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,12 +81,17 @@ def scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_rows(read_model_scores(spark, data_dir))
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
+def output_dir(spark: SparkSession, name: str, source: str = "") -> str:
     """Where a job that persists a table writes it.
 
+    Each ``source`` folder has a place of its own: a rerun on the same data replaces or
+    resumes its table, and tables of other data stay readable.
+
     The session setting ``spark.staysight.output.dir`` wins; otherwise a folder beside
     the shared checkpoint folder; in local mode only, a fresh temporary folder.
     """
+    if source:
+        name = f"{name}-{zlib.crc32(source.rstrip('/').encode()):08x}"
     base = spark.conf.get(OUTPUT_DIR_SETTING, None)
     if not base:
         ckpt = checkpoint_dir(spark)

@@ -12,7 +12,8 @@ from staysight.operators import metrics as M
 from staysight.operators.ranking import row_positions, running_totals
 from staysight.operators.sampling import hash_rank
 from staysight.operators.scalars import with_scalars
-from staysight.plans.common import SCORE_ROWS_SQL, scores, with_ctes
+from staysight.plans.common import SCORE_ROWS_SQL, scores, stays, with_ctes
+from staysight.session import cut_lineage
 
 GROUP = ["model", "split"]
 LIFT_FRACTIONS = [0.01, 0.05, 0.10, 0.20]
@@ -257,6 +258,52 @@ SELECT model, threshold, selected_validation_f1, tn, fp, fn, tp,
 FROM counts"""
 
 
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed readmission rate against mean score per score decile of each model and split.
+
+    Shows whether saved scores can serve as probabilities. A row's decile follows from the
+    share of its group that scores strictly below it, so tied scores stay together.
+    """
+    rows = scores(spark, data_dir)
+    tied = rows.groupBy(*GROUP, "score").agg(F.count(F.lit(1)).alias("rows"), F.sum("label").alias("positives"))
+    placed = running_totals(tied, GROUP, ["score"], {"below": "rows"}, include_current=False)
+    sizes = tied.groupBy(*GROUP).agg(F.sum("rows").alias("n"))
+    decile = F.expr("cast(1 + (10 * below) div n as int)").alias("decile")
+    deciles = placed.join(sizes, GROUP).groupBy(*GROUP, decile).agg(
+        F.sum("rows").alias("rows"), F.sum("positives").alias("positives"), F.sum(F.col("score") * F.col("rows")).alias("total")
+    )
+    return deciles.select(
+        *GROUP, "decile", "rows", "positives", (F.col("total") / F.col("rows")).alias("mean_score"), (F.col("positives") / F.col("rows")).alias("observed_rate")
+    )
+
+
+CALIBRATION_REPORT_SQL = with_ctes(
+    SCORE_ROWS_SQL
+    + """,
+placed AS (
+  SELECT *, rank() OVER (PARTITION BY model, split ORDER BY score) - 1 AS below, count(*) OVER (PARTITION BY model, split) AS n
+  FROM score_rows
+)"""
+) + """
+SELECT model, split, (1 + (10 * below) // n)::INT AS decile, count(*) AS rows, sum(label)::BIGINT AS positives,
+  avg(score) AS mean_score, sum(label) / count(*) AS observed_rate
+FROM placed GROUP BY ALL"""
+
+
+def patient_level_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lift at the top 1, 5, 10 and 20% of patients, each counted once by the highest-scored stay.
+
+    Follow-up is organised per patient, while lift over stays counts busy patients many times.
+    """
+    owners = stays(spark, data_dir).select(F.col("encounter_id").alias("row_id"), "patient_nbr")
+    best = F.min(F.struct((-F.col("score")).alias("order"), "row_id", "label", "score")).alias("best")
+    patients = scores(spark, data_dir).join(owners, "row_id").groupBy(*GROUP, "patient_nbr").agg(best).select(*GROUP, "best.row_id", "best.score", "best.label")
+    patients = cut_lineage(patients)
+    sizes = patients.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("patients"))
+    lifted = M.lift(patients, GROUP, "row_id", LIFT_FRACTIONS).join(sizes, GROUP)
+    return lifted.select(*GROUP, "top_fraction", "patients", *[c for c in lifted.columns if c not in (*GROUP, "top_fraction", "patients")])
+
+
 def lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positives captured in the top 1, 5, 10 and 20% of each model and split.
 

@@ -514,7 +514,7 @@ VIEW_PATTERNS = {
     "drop_utilization": ["number_outpatient", "number_emergency", "number_inpatient", "prior_", "utilization", "frequent_acute", "frequent_inpatient"],
     "drop_admin": ["admission_type", "admission_source", "discharge", "emergency_or_urgent_admission", "elective_admission", "emergency_room_source", "transfer_source", "home_health", "left_ama"],
     "drop_diagnosis": ["diag_", "cm_", "comorbidity"],
-    "drop_medication": ["med_", "insulin", "diabetesmed", "change", "num_diabetes_med"],
+    "drop_medication": ["med_", "insulin", "diabetes_med", "change", "num_diabetes_med"],
     "drop_lab": ["a1c", "max_glu", "glucose"],
 }
 KEEP_ADMIN_UTILIZATION = ["admission", "discharge", "source", "time_in_hospital", "number_outpatient", "number_emergency", "number_inpatient", "service_utilization", "prior_", "age", "race", "gender", "payer", "specialty", "weight"]

@@ -98,7 +98,7 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = Mx.curve_summary(Mx.score_curve(held, ["split"]), ["split"])
     return counts.join(summary, "split").select(
         "split", "score", "tn", "fp", "fn", "tp", "precision", "recall", "f1", "accuracy",
-        F.col("average_precision").alias("pr_auc"), "roc_auc",
+        F.coalesce("average_precision", F.lit(0.0)).alias("pr_auc"), "roc_auc",
     )
 
 
@@ -116,7 +116,7 @@ SELECT split, score, tn, fp, fn, tp,
   CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall,
   CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1,
   (tp + tn) / (tp + tn + fp + fn) AS accuracy,
-  CASE WHEN P > 0 THEN P / (P + N) END AS pr_auc,
+  P / (P + N) AS pr_auc,
   CASE WHEN P > 0 AND N > 0 THEN 0.5 END AS roc_auc
 FROM c"""
 
