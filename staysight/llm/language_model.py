@@ -6,7 +6,8 @@ rounded down, so the smoothed probabilities of what may follow a word never exce
 
 One filter for a whole corpus would outgrow every worker. So each block of documents gets a
 filter of its own that holds the corpus-wide counts of just the n-grams in that block: its
-size is bound by the block, not by the corpus.
+size is bound by the block, not by the corpus. It leaves out the levels that the block's own
+texts already show.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ END, START = np.uint64(1), np.uint64(2)
 _LOW, _KEY_BITS = np.uint64(0xFFFFFFFF), np.uint64((1 << 40) - 1)
 
 ASKED = "shard int, block int, words binary, word_counts binary, low binary, high binary, counts binary"
-ANSWERED = "block int, shard int, tokens long, kinds long, words binary, word_counts binary, filter binary"
+ANSWERED = "block int, shard int, tokens long, kinds long, word_counts binary, filter binary"
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -42,37 +43,40 @@ def levels(counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _bits(keys: np.ndarray, level: np.ndarray | int, size: np.ndarray | int) -> np.ndarray:
-    """The filter positions that stand for each key at a level, a row for each probe."""
-    first = mix(keys + np.asarray(level, np.uint64) * ODD)
-    step = mix(first) | np.uint64(1)
-    with np.errstate(over="ignore"):
-        hashes = [(first + np.uint64(k) * step) >> np.uint64(32) for k in range(PROBES)]
-    return np.stack([(h * np.asarray(size, np.uint64)) >> np.uint64(32) for h in hashes])
+def _hashes(keys: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A start and a step, whose sums are the hashes of each key at its level."""
+    first = mix(keys + level.astype(np.uint64) * ODD)
+    return first, mix(first) | np.uint64(1)
 
 
-def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A log-frequency Bloom filter of the keys' counts, as bytes."""
-    high = levels(counts)
-    size = max(64, int(high.sum()) * BITS_PER_ENTRY + 7 & ~7)
+def _place(hashes: np.ndarray, size: np.ndarray | np.uint64) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * size) >> np.uint64(32)
+
+
+def build_filter(keys: np.ndarray, known: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """A log-frequency Bloom filter, as bytes, for readers who know that a key has ``known`` levels."""
+    more = np.maximum(levels - known, 0)
+    size = max(64, int(more.sum()) * BITS_PER_ENTRY + 7 & ~7)
     bits = np.zeros(size, bool)
-    each = np.repeat(keys, high)
-    level = np.arange(len(each)) - np.repeat(np.cumsum(high) - high, high) + 1
-    bits[_bits(each, level, size).ravel()] = True
+    level = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more - known, more) + 1
+    first, step = _hashes(np.repeat(keys, more), level)
+    for k in range(PROBES):
+        bits[_place(first + np.uint64(k) * step, np.uint64(size))] = True
     return np.packbits(bits)
 
 
-def read_filter(bits: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
-    """Counts of keys, rounded down to a power of the base; each key is looked up in its shard's part."""
-    counts = np.zeros(len(keys))
-    alive, level = np.arange(len(keys)), 1
+def read_filter(bits: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray, shards: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The levels of keys, from the ``known`` ones up; each key is looked up in its shard's part."""
+    found, alive = known.copy(), np.arange(len(keys))
     while len(alive):
-        own = shards[alive]
-        at = _bits(keys[alive], level, sizes[own]) + starts[own].astype(np.uint64)
-        alive = alive[((bits[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & 1).all(axis=0)]
-        counts[alive] = np.ceil(BASE ** (level - 1) - 1e-9)
-        level += 1
-    return counts
+        first, step = _hashes(keys[alive], found[alive] + 1)
+        size, start = sizes[shards[alive]].astype(np.uint64), starts[shards[alive]].astype(np.uint64)
+        for _ in range(PROBES):
+            at = _place(first, size) + start
+            there = (bits[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8)) & np.uint8(128) > 0
+            alive, first, step, size, start = alive[there], first[there] + step[there], step[there], size[there], start[there]
+        found[alive] += 1
+    return found
 
 
 def _read(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,7 +112,7 @@ def score(docs: DataFrame, learn: str = "learn") -> DataFrame:
     Returns ``doc_id``, ``learn``, ``n_tokens``, ``n_known`` (seen in training),
     ``train_tokens``, ``base_score`` (add-half unigram log10 probability, exact counts) and
     ``score`` (bigram log10 probability). A null text has just the end token. Repeated rows
-    count and are scored each. With nothing to learn from, every token is equally unlikely.
+    count and are scored each. With nothing to learn from, all scores are 0.
     """
     blocks = in_blocks(docs, F.coalesce(F.col(learn), F.lit(False)).alias("learn"))
     shards = blocks.shards
@@ -141,13 +145,14 @@ def score(docs: DataFrame, learn: str = "learn") -> DataFrame:
         word_at = np.cumsum([0, *(len(x) // 8 for x in asked["words"])])
         pair = joined("low", "<u4").astype(np.uint64) | (joined("high", np.uint8).astype(np.uint64) << np.uint64(32))
         pairs, place = np.unique(pair, return_inverse=True)
-        counts = np.bincount(place, joined("counts", "<u4"), len(pairs))[place]
+        local = joined("counts", "<u4")
+        known, total = levels(local), levels(np.bincount(place, local, len(pairs)))[place]
         pair_at = np.cumsum([0, *(len(x) // 4 for x in asked["low"])])
         rows = []
         for k, block in enumerate(asked["block"]):
             w, p = slice(*word_at[k : k + 2]), slice(*pair_at[k : k + 2])
-            rows.append((block, key[0], tokens, kinds, asked["words"].iloc[k], word_counts[w].tobytes(), build_filter(pair[p], counts[p]).tobytes()))
-        return pd.DataFrame(rows, columns=["block", "shard", "tokens", "kinds", "words", "word_counts", "filter"])
+            rows.append((block, key[0], tokens, kinds, word_counts[w].tobytes(), build_filter(pair[p], known[p], total[p]).tobytes()))
+        return pd.DataFrame(rows, columns=["block", "shard", "tokens", "kinds", "word_counts", "filter"])
 
     def rate(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         if not len(block):
@@ -155,16 +160,20 @@ def score(docs: DataFrame, learn: str = "learn") -> DataFrame:
         answers = answers.sort_values("shard")
         tokens, before, sizes = _read(block)
         total, kinds = int(answers["tokens"].sum()), int(answers["kinds"].sum())
-        words = np.frombuffer(b"".join(answers["words"]), "<u8")
-        order = np.argsort(words)
-        words, word_counts = words[order], np.frombuffer(b"".join(answers["word_counts"]), "<i8")[order]
+        taught = np.repeat(block["learn"].to_numpy(bool), sizes)
+        words, _ = _count(tokens, taught)
+        word_counts = np.empty(len(words), np.int64)
+        word_counts[np.argsort(mix(words) % np.uint64(shards), kind="stable")] = np.frombuffer(b"".join(answers["word_counts"]), "<i8")
         seen = word_counts[np.searchsorted(words, tokens)].astype(float)
         first = before == START
         contexts = word_counts[np.searchsorted(words, np.where(first, END, before))].astype(float)  # as many texts start as end
         parts = [np.frombuffer(x, np.uint8) for x in answers["filter"]]
         bits, lengths = np.concatenate(parts), np.array([8 * len(x) for x in parts], np.int64)
         shard, pair = _pairs(tokens, before, shards)
-        pairs = read_filter(bits, np.cumsum(lengths) - lengths, lengths, pair, shard)
+        pair |= shard.astype(np.uint64) << np.uint64(40)
+        distinct, own = _count(pair, taught)
+        found = read_filter(bits, np.cumsum(lengths) - lengths, lengths, distinct & _KEY_BITS, (distinct >> np.uint64(40)).astype(np.int64), levels(own))
+        pairs = np.where(found > 0, np.ceil(BASE ** (found - 1.0) - 1e-9), 0)[np.searchsorted(distinct, pair)]
         alone = (seen + 0.5) / (total + 0.5 * (kinds + 1))
         direct = np.minimum(pairs, np.minimum(seen, contexts)) / np.maximum(contexts, 1)
         starts, rated = np.cumsum(sizes) - sizes, []
