@@ -16,9 +16,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 #: Blocks whose distinct keys one shard can take.
-BLOCKS_PER_SHARD = 4
+BLOCKS_PER_SHARD = 8
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
