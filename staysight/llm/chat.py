@@ -10,6 +10,7 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -87,7 +88,9 @@ def to_turns(record: Column, layouts: Sequence[Layout] = LAYOUTS) -> Column:
     """Canonical turns of a JSON record; null where no layout has its fingerprint."""
     own, turns = fingerprint(field_paths(record)), F.lit(None).cast(TURNS)
     for layout in layouts:
-        turns = F.when(own == fingerprint(F.lit(layout.paths)), layout.canonical(record).cast(TURNS)).otherwise(turns)
+        # A record without turns doesn't show what fields they would have.
+        paths = {layout.paths, re.sub(r"\[.*\]", "[]", layout.paths)}
+        turns = F.when(own.isin(*(fingerprint(F.lit(p)) for p in sorted(paths))), layout.canonical(record).cast(TURNS)).otherwise(turns)
     return turns
 
 

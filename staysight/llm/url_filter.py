@@ -98,7 +98,7 @@ def score(urls: DataFrame, model: DataFrame) -> DataFrame:
     # The model has SIZE**3 short rows at any size of the input.
     known = _triples(urls.select("url").distinct()).join(F.broadcast(model), "t")
     means = known.groupBy("url").agg(F.avg("ratio").alias("score"))
-    return urls.join(means, "url", "left").na.fill(0.0, ["score"])
+    return urls.drop("score").join(means, "url", "left").na.fill(0.0, ["score"])
 
 
 def calibrate(scored: DataFrame) -> float:
