@@ -211,7 +211,9 @@ def _merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 ASKED = "shard int, block int, keys binary, contents binary, docs binary, counts binary"
-FOUND = "block int, row long, starts binary, ends binary, part int, doc long, texts array<binary>, places array<int>, anchors array<int>"
+SPANS = "block int, rows binary, starts binary, ends binary"
+#: A row has either spans or stretches to compare, one for each block and part.
+FOUND = f"{SPANS}, part int, docs binary, places binary, anchors binary, sizes binary, texts binary"
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, *columns: Column) -> tuple[DataFrame, DataFrame]:
@@ -247,63 +249,71 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, *columns: Column) -> t
 
     def settle(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         own, out = _Block(rows, shards, length), []
-        columns = ["block", "row", "starts", "ends", "part", "doc", "texts", "places", "anchors"]
+        columns = ["block", "rows", "starts", "ends", "part", "docs", "places", "anchors", "sizes", "texts"]
         if not len(own.text):
             return pd.DataFrame(out, columns=columns)
         block = int(rows["block"].iloc[0])
         codes = np.frombuffer(b"".join(answers.sort_values("shard")["codes"]), np.uint8)[own.kind]
         codes = np.where(own.doc > own.least[own.kind], DROP, codes)
         drop = np.flatnonzero(codes == DROP)
-        at = runs(own.text[drop], len(own.texts))
-        for t in np.flatnonzero(np.diff(at)):
-            part = drop[at[t] : at[t + 1]]
-            starts, ends = _merge(own.first[part], own.last[part] + length)
-            out.append((block, own.rows[t], starts.astype("<i4").tobytes(), ends.astype("<i4").tobytes(), block % (PARTS_PER_SHARD * shards), None, None, None, None))
-        # What needs a comparison goes to the part of its anchor, a row for each document there.
+        if len(drop):
+            # Stretches come in order, so spans that touch are neighbours.
+            text, starts, ends = own.text[drop], own.first[drop], own.last[drop] + length
+            new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (starts[1:] > ends[:-1])]))
+            ends = ends[np.append(new[1:] - 1, len(ends) - 1)]
+            out.append((block, own.rows[text[new]].tobytes(), starts[new].tobytes(), ends.tobytes(), block % (PARTS_PER_SHARD * shards), *[None] * 5))
+        # What needs a comparison goes to the part of its anchor.
         open_ = np.flatnonzero(codes == COMPARE)
         part_of = (own.key[open_] % np.uint64(PARTS_PER_SHARD)).astype(np.int64) * shards + own.shard[open_]
-        order = np.lexsort((own.text[open_], part_of))
+        order = np.argsort(part_of, kind="stable")
         open_, part_of = open_[order], part_of[order]
-        heads = np.flatnonzero(np.concatenate([[True], (np.diff(part_of) != 0) | (np.diff(own.text[open_]) != 0)]))[: len(open_)]
+        heads = np.flatnonzero(np.concatenate([[True], np.diff(part_of) != 0]))[: len(open_)]
         for a, b in zip(heads, np.append(heads[1:], len(open_))):
-            t, some = own.text[open_[a]], open_[a:b]
-            texts = [own.texts[t][i : j + length] for i, j in zip(own.first[some], own.last[some])]
-            out.append((block, own.rows[t], None, None, int(part_of[a]), int(own.ids[t]), texts, own.first[some].astype(np.int32), (own.anchor - own.first)[some].astype(np.int32)))
-        return pd.DataFrame(out, columns=columns).astype({"part": "Int32", "doc": "Int64"})
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        settled = rows["texts"].isna()
-        known, rows = rows.loc[settled, ["block", "row", "starts", "ends"]], rows[~settled]
-        if not len(rows):
+            some = open_[a:b]
+            first, end = own.first[some], own.last[some] + length
+            texts = b"".join([own.texts[t][i:j] for t, i, j in zip(own.text[some].tolist(), first.tolist(), end.tolist())])
+            numbers = (own.doc[some], first, own.anchor[some] - first, end - first)
+            out.append((block, own.rows[own.text[some]].tobytes(), None, None, int(part_of[a]), *(n.astype(np.int64).tobytes() for n in numbers), texts))
+        return pd.DataFrame(out, columns=columns)
+
+    def compare(found: pd.DataFrame) -> pd.DataFrame:
+        columns = ["block", "rows", "starts", "ends"]
+        settled = found["texts"].isna()
+        known, found = found.loc[settled, columns], found[~settled]
+        if not len(found):
+            return known
+        row, doc, place, anchor, size = (np.frombuffer(b"".join(found[c]), np.int64) for c in ("rows", "docs", "places", "anchors", "sizes"))
+        whole, end = b"".join(found["texts"]), np.cumsum(size)
+        texts = [whole[a:b] for a, b in zip((end - size).tolist(), end.tolist())]
+        open_ = np.flatnonzero(may_share(texts, anchor, length))
+        if not len(open_):
             return known
-        counts = rows["texts"].map(len).to_numpy()
-        row, place = np.repeat(np.arange(len(rows)), counts), np.concatenate(rows["places"].to_list())
-        doc = rows["doc"].to_numpy(np.int64)[row]
-        texts = [x for texts in rows["texts"] for x in texts]
-        open_ = np.flatnonzero(may_share(texts, np.concatenate(rows["anchors"].to_list()), length))
         least = earliest_owner([texts[i] for i in open_], doc[open_], length)
-        hits = [place[:0]] * len(texts)
-        for i, own in zip(open_, least):
-            hits[i] = np.flatnonzero(own < doc[i]) + place[i]
-        out = []
-        for r, (a, b) in enumerate(zip(np.cumsum(counts) - counts, np.cumsum(counts))):
-            at = np.concatenate(hits[a:b])
-            if len(at):
-                starts, ends = _merge(at, at + length)
-                out.append((rows["block"].iloc[r], rows["row"].iloc[r], starts.astype("<i4").tobytes(), ends.astype("<i4").tobytes()))
-        return pd.concat([known, pd.DataFrame(out, columns=["block", "row", "starts", "ends"])])
+        counts = size[open_] - length + 1
+        of = np.repeat(open_, counts)
+        hits = np.flatnonzero(np.concatenate(least) < doc[of])
+        of, at = of[hits], (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts))[hits] + place[of[hits]]
+        new = np.concatenate([[True], (of[1:] != of[:-1]) | (np.diff(hits) != 1)])[: len(hits)]
+        starts, ends, of = at[new], at[np.append(new[1:], True)[: len(hits)]] + length, of[new]
+        borders = np.searchsorted(of, np.cumsum([0, *(len(r) // 8 for r in found["rows"])]))
+        out = [(k, row[of[a:b]].tobytes(), starts[a:b].tobytes(), ends[a:b].tobytes()) for k, a, b in zip(found["block"], borders[:-1], borders[1:]) if b > a]
+        return pd.concat([known, pd.DataFrame(out, columns=columns)])
 
     answers = blocks.docs.groupBy("block").applyInPandas(ask, ASKED).groupBy("shard").applyInPandas(answer, "block int, shard int, codes binary")
     found = blocks.docs.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(settle, FOUND)
     # Settled spans take the same way, so that all of this is one chain and runs once.
-    return blocks.docs, found.groupBy("part").applyInPandas(compare, "block int, row long, starts binary, ends binary")
+    return blocks.docs, found.groupBy("part").applyInPandas(compare, SPANS)
 
 
 def _spans_by_row(spans: pd.DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    found = {}
-    for row, own in spans.groupby("row"):
-        found[row] = _merge(*(np.frombuffer(b"".join(own[c]), "<i4").astype(np.int64) for c in ("starts", "ends")))
-    return found
+    rows, starts, ends = (np.frombuffer(b"".join(spans[c]), np.int64) for c in ("rows", "starts", "ends"))
+    if not len(rows):
+        return {}
+    # Texts laid out one after the other, far enough apart that their spans never touch.
+    known, number = np.unique(rows, return_inverse=True)
+    starts, ends = _merge(starts + (number << 32), ends + (number << 32))
+    at = runs(starts >> 32, len(known))
+    return {row: (starts[a:b] & 0xFFFFFFFF, ends[a:b] & 0xFFFFFFFF) for row, a, b in zip(known.tolist(), at[:-1], at[1:])}
 
 
 def _without(text: bytes, spans: tuple[np.ndarray, np.ndarray] | None) -> bytes:
