@@ -2,17 +2,21 @@
 
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text. A document
 is read in windows of words; a window that the toxic dictionary compresses better than the
-ordinary one is evidence of toxicity. The bytes saved over all windows are compared with a
-threshold calibrated on labelled documents that neither dictionary has seen.
-
-Words enter the windows as fixed-width codes of their stems, so a stem that is unknown to
-both dictionaries costs the same under either and only known vocabulary moves the distance.
+ordinary one is evidence of toxicity. The bytes saved over all windows, for the root of their
+number, are compared with a threshold calibrated on labelled documents that neither
+dictionary has seen.
+
+The dictionaries hold words and beginnings of words of any length, as languages that inflect
+or compound seldom repeat a whole word. A word enters its window as the fixed-width code of
+its most telling known part, so one that is unknown to both dictionaries costs the same
+under either and only known vocabulary moves the distance.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -23,73 +27,100 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-STEM_CHARS = 4
+#: Beginnings of words are told apart by up to so many characters, and then by the whole word.
+PART_CHARS = 8
 CODE_BYTES = 16
+#: Word parts that a task counts before it hands them on.
+COUNTED_PARTS = 200_000
 WINDOW_WORDS = 32
 PUNCTUATION = ".,;:!?*#$%&|<>()[]\"'"
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionary contents and the calibrated scale of the distance."""
+    """The words and word parts of both dictionaries, the most telling last, and the calibrated scale of the distance."""
 
-    toxic: bytes
-    ordinary: bytes
+    toxic: tuple[str, ...]
+    ordinary: tuple[str, ...]
     threshold: float
     slope: float
 
 
-@lru_cache(maxsize=1 << 20)
-def _code(word: str) -> bytes:
-    stem = word.strip(PUNCTUATION)[:STEM_CHARS]
-    return hashlib.blake2b(stem.encode("utf-8", "surrogatepass"), digest_size=CODE_BYTES).digest()
+def _words(text: str | None) -> list[str]:
+    """The words of a text. Where a script has no spaces, one may start at every character."""
+    words = (text or "").lower().split()
+    if text and not text.isascii() and UNSPACED.search(text):
+        split = []
+        for word in words:
+            at = 0
+            for run in UNSPACED.finditer(word):
+                split += [word[at : run.start()]] if run.start() > at else []
+                split += [run[0][i : i + PART_CHARS] for i in range(len(run[0]))]
+                at = run.end()
+            split += [word[at:]] if at < len(word) else []
+        return split
+    return words
+
 
+def _parts(word: str) -> list[str]:
+    """A word's beginnings from two characters on, and the word."""
+    word = word.strip(PUNCTUATION)
+    return [*(word[:k] for k in range(2, min(len(word), PART_CHARS + 1))), word]
 
-def _codes(text: str | None) -> list[bytes]:
-    return [_code(w) for w in (text or "").lower().split()]
 
+def _code(part: str) -> bytes:
+    return hashlib.blake2b(part.encode("utf-8", "surrogatepass"), digest_size=CODE_BYTES).digest()
 
-def _distance(toxic: bytes, ordinary: bytes):
-    """A function from text to the bytes that the toxic dictionary saves over its windows."""
 
-    def sizer(content: bytes):
+def _distance(toxic: tuple[str, ...], ordinary: tuple[str, ...]):
+    """A function from text to the bytes that the toxic dictionary saves over its windows.
+
+    Chance matches add up with the root of a text's length, so the sum is divided by it.
+    """
+    # Toxic parts outrank ordinary ones, and more telling parts less telling ones.
+    rank = {part: k for k, part in enumerate((*ordinary, *toxic))}
+
+    @lru_cache(maxsize=1 << 19)
+    def code(word: str) -> bytes:
+        parts = _parts(word)
+        known = [p for p in parts if p in rank]
+        return _code(max(known, key=rank.__getitem__) if known else parts[-1])
+
+    def sizer(parts: tuple[str, ...]):
+        # Below eight bytes zstandard takes no dictionary.
+        content = b"".join(map(_code, parts)) or bytes(8)
         data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         data.precompute_compress(level=1)
         return zstandard.ZstdCompressor(level=1, dict_data=data, write_content_size=False).compress
 
-    # Below eight bytes zstandard takes no dictionary.
-    in_toxic, in_ordinary = sizer(toxic or bytes(8)), sizer(ordinary or bytes(8))
+    in_toxic, in_ordinary = sizer(toxic), sizer(ordinary)
 
     def distance(text: str | None) -> float:
-        codes, total = _codes(text), 0
+        codes, total = [code(w) for w in _words(text)], 0
         for i in range(0, len(codes), WINDOW_WORDS):
             window = b"".join(codes[i : i + WINDOW_WORDS])
             total += max(0, len(in_ordinary(window)) - len(in_toxic(window)))
-        return float(total)
+        return total / math.sqrt(max(1, -(-len(codes) // WINDOW_WORDS)))
 
     return distance
 
 
-def _contrast(counts: pd.DataFrame, own: str, other: str, own_docs: int, other_docs: int) -> bytes:
-    """Dictionary content: codes typical of one class, the strongest last, where zstandard looks first."""
-    ratio = np.log((counts[own] + 0.5) / (own_docs + 1)) - np.log((counts[other] + 0.5) / (other_docs + 1))
-    return b"".join(counts.assign(ratio=ratio).sort_values(["ratio", "code"])["code"].map(bytes))
-
-
 def train(
     docs: DataFrame,
     labels: DataFrame,
     per_class: int = 8000,
-    dictionary_codes: int = 2000,
+    dictionary_parts: int = 2000,
     min_share: float = 0.02,
     min_ratio: float = 12.0,
 ) -> ToxicityModel:
     """Train both dictionaries and the threshold on ``labels`` (``doc_id``, ``toxic``).
 
     At most ``per_class`` labelled documents of each class are read, chosen by a hash of
-    their id. Half of them fill the dictionaries with stems that occur in at least
+    their id. Half of them fill the dictionaries with word parts that occur in at least
     ``min_share`` of one class's documents and ``min_ratio`` times as often as in the other's
-    (at most ``dictionary_codes`` per dictionary); the other half calibrates the threshold.
+    (at most ``dictionary_parts`` per dictionary); the other half calibrates the threshold.
     Null labels and ids are ignored. Without examples of both classes nothing is toxic.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
@@ -102,41 +133,49 @@ def train(
     sample = F.broadcast(sample.withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))))
     texts = docs.select("doc_id", "text").join(sample, "doc_id").select("toxic", "half", "text")
 
-    def count_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows(label: int, counts: dict[str, int], n_docs: int) -> pd.DataFrame:
+            parts = [p.encode("utf-8", "surrogatepass") for p in counts]
+            return pd.DataFrame({"toxic": label, "part": [*parts, None], "n": [*counts.values(), n_docs]})
+
         for batch in batches:
             for label, group in batch.groupby("toxic"):
-                counts: dict[bytes, int] = {}
+                counts, n_docs = {}, 0
                 for text in group["text"]:
-                    for code in set(_codes(text)):
-                        counts[code] = counts.get(code, 0) + 1
-                counts[b""] = len(group)
-                yield pd.DataFrame({"toxic": label, "code": list(counts), "n": list(counts.values())})
+                    n_docs += 1
+                    for part in {p for w in set(_words(text)) for p in _parts(w)}:
+                        counts[part] = counts.get(part, 0) + 1
+                    if len(counts) >= COUNTED_PARTS:
+                        yield rows(label, counts, n_docs)
+                        counts, n_docs = {}, 0
+                yield rows(label, counts, n_docs)
 
     counts = (
         texts.where("half = 0")
-        .mapInPandas(count_codes, "toxic int, code binary, n long")
-        .groupBy("code")
+        .mapInPandas(count_parts, "toxic int, part binary, n long")
+        .groupBy("part")
         .agg(
             F.coalesce(F.sum(F.when(F.col("toxic") == 1, F.col("n"))), F.lit(0)).alias("bad"),
             F.coalesce(F.sum(F.when(F.col("toxic") == 0, F.col("n"))), F.lit(0)).alias("good"),
         )
     )
     counts = counts.persist()
-    sizes = counts.where(F.length("code") == 0).first()
+    sizes = counts.where("part is null").first()
     bad_docs, good_docs = (sizes["bad"], sizes["good"]) if sizes else (0, 0)
     if not bad_docs or not good_docs:
         counts.unpersist()
-        return ToxicityModel(b"", b"", 1.0, 1.0)
+        return ToxicityModel((), (), 1.0, 1.0)
 
-    def typical(own: str, other: str, own_docs: int, other_docs: int) -> bytes:
+    def typical(own: str, other: str, own_docs: int, other_docs: int) -> tuple[str, ...]:
         share, rest = F.col(own) / own_docs, (F.col(other) + 0.5) / other_docs
         chosen = (
-            counts.where((F.length("code") > 0) & (F.col(own) >= 3) & (share >= min_share) & (share >= min_ratio * rest))
-            .orderBy((share / rest).desc(), "code")
-            .limit(dictionary_codes)
-            .toPandas()
+            counts.where((F.length("part") > 0) & (F.col(own) >= 3) & (share >= min_share) & (share >= min_ratio * rest))
+            .orderBy((F.col(own) * F.log(share / rest)).desc(), "part")
+            .limit(dictionary_parts)
+            .collect()
         )
-        return _contrast(chosen, own, other, own_docs, other_docs)
+        # zstandard looks at the end of a dictionary first.
+        return tuple(bytes(row["part"]).decode("utf-8", "surrogatepass") for row in reversed(chosen))
 
     toxic, ordinary = typical("bad", "good", bad_docs, good_docs), typical("good", "bad", good_docs, bad_docs)
     counts.unpersist()

@@ -41,3 +41,26 @@ def test_empty_texts_and_missing_labels(spark):
         model = train(docs, spark.createDataFrame(labels, LABELS))
         assert all(r[0] < 0.5 for r in docs.select(toxicity(F.col("text"), model)).collect())
     assert docs.limit(0).select(toxicity(F.col("text"), model)).count() == 0
+
+
+def test_inflected_words_and_scripts_without_spaces(spark):
+    rng, rows = random.Random(8), []
+    endings = ["a", "er", "lich", "keit", "ung", "o", "est", "ier"]
+    for i in range(1200):
+        toxic, unspaced = i % 4 == 0, i % 3 == 0
+        if unspaced:  # random characters; the two at the end of the list stand for an insult
+            parts = ["".join(chr(0x4E00 + rng.randrange(300)) for _ in range(12)) for _ in range(12)]
+            parts = [p + "龘龙" * toxic * (k % 2) for k, p in enumerate(parts)]
+            text = "".join(parts)
+        else:  # made-up words: ordinary ones begin like the insult "garbomp..." too
+            parts = [rng.choice(["garb", "garban", "garbel", "winter", "lamp"]) + rng.choice(endings) for _ in range(80)]
+            for _ in range(4 * toxic):
+                parts.insert(rng.randrange(len(parts)), "garbomp" + rng.choice(endings) + rng.choice(endings))
+            text = " ".join(parts)
+        rows.append((i, text, int(toxic), unspaced))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, unspaced boolean")
+    model = train(docs, docs.where("doc_id < 800").select("doc_id", "toxic"))
+    scored = docs.where("doc_id >= 800").withColumn("score", toxicity(F.col("text"), model)).collect()
+    for unspaced in (False, True):
+        own = [r for r in scored if r["unspaced"] == unspaced]
+        assert sum((r["score"] >= 0.5) == bool(r["toxic"]) for r in own) >= 0.95 * len(own)
