@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from staysight.session import cut_lineage
 
 COMMON_WORDS = 50
-#: A word is a candidate for a language's common ones where it makes up this share of a batch.
-CANDIDATE_SHARE = 0.002
+#: Different words that a task counts before it hands the counts on.
+COUNTED_WORDS = 300_000
 MIN_WORDS = 50
 MAX_CHARACTER_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.5
@@ -73,15 +73,22 @@ def _repeated_lines(text: bytes) -> int:
 def common_words(docs: DataFrame, top: int = COMMON_WORDS) -> dict[str, list[bytes]]:
     """The commonest words of each language, over all documents."""
 
+    def rows(counts: dict[str, Counter]) -> pd.DataFrame:
+        return pd.DataFrame([(lang, w, n) for lang, own in counts.items() for w, n in own.items()], columns=["lang", "word", "n"])
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict[str, Counter] = {}
+        size = 0
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                counts: Counter = Counter()
-                for text in texts:
-                    counts.update(_text(text).lower().split())
-                least = CANDIDATE_SHARE * sum(counts.values())
-                found = [(lang, w, n) for w, n in counts.items() if n >= least]
-                yield pd.DataFrame(found, columns=["lang", "word", "n"])
+            for lang, value in zip(batch["lang"], batch["text"]):
+                own = counts.setdefault(lang, Counter())
+                size -= len(own)
+                own.update(_text(value).lower().split())
+                size += len(own)
+                if size >= COUNTED_WORDS:
+                    yield rows(counts)
+                    counts, size = {}, 0
+        yield rows(counts)
 
     counts = docs.select(language(F.col("lang")).alias("lang"), "text").mapInPandas(count, "lang string, word binary, n long")
     totals = counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))

@@ -48,6 +48,19 @@ def test_documents_unlike_their_language_go_and_short_ones_stay(spark):
     assert sum(judged[i] for i in range(200)) == 200
 
 
+def test_common_words_are_counted_over_all_documents(spark):
+    rng = random.Random(5)
+    words = [f"w{k}" for k in range(2000)]  # none reaches 0.2% of all words
+    texts = [" ".join(rng.choices(words, weights=range(3000, 5000), k=300)) for _ in range(300)]
+    docs = [(i, "en" if i % 2 else "de", t, 1, "x") for i, t in enumerate(texts)]
+    want = {}
+    for lang, part in (("de", texts[::2]), ("en", texts[1::2])):
+        counts = Counter(" ".join(part).encode().split())
+        want[lang] = sorted(counts, key=lambda w: (-counts[w], w))[: quality.COMMON_WORDS]
+    for parts in (1, 7):
+        assert quality.common_words(spark.createDataFrame(docs, SCHEMA).repartition(parts)) == want
+
+
 def test_distance_and_empty_table(spark):
     assert quality.js_distance(np.array([1.0, 0.0]), np.array([0.0, 5.0])) == pytest.approx(1.0)
     assert quality.js_distance(np.array([1.0, 3.0]), np.array([2.0, 6.0])) == pytest.approx(0.0)
