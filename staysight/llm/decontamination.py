@@ -1,6 +1,8 @@
 """Search for benchmark passages in training documents, allowing for small edits.
 
-Benchmark items are cut into overlapping segments. Two strings within ``k`` edits of each
+Benchmark items are cut into overlapping segments: short ones that start every few bytes, so
+that an excerpt of a sentence holds one wherever it starts, and long ones that allow for more
+edits. Two strings within ``k`` edits of each
 other share a least number of character q-grams, and all of these lie on diagonals at most
 ``k`` apart (the q-gram lemma). So a task looks up every q-gram of its texts, counts the hits
 of each segment in overlapping diagonal bands, and aligns only what reaches the bound.
@@ -16,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Q = 8
-SEGMENT = 100
-STRIDE = 50
+#: Lengths of segments in bytes, and the bytes from the start of one to that of the next.
+SEGMENTS = ((100, 50), (46, 4))
 EDIT_SHARE = 0.05
 #: Shorter items say too little to be found by.
 MIN_ITEM = 24
 #: Benchmark text that one pass over the documents searches for.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 600_000
 #: Text that a task searches at once; longer single texts are searched alone.
 CHUNK_BYTES = 4_000_000
 _HASH, _BITS = np.uint64(0x9E3779B97F4A7C15), 24
@@ -74,9 +76,11 @@ class PassageIndex:
             whole = normalise(text)
             if len(whole) < MIN_ITEM:
                 continue
-            starts = {*range(0, max(1, len(whole) - SEGMENT + 1), STRIDE), max(0, len(whole) - SEGMENT)}
-            for start in sorted(starts):
-                part = whole[start : start + SEGMENT]
+            parts: dict[bytes, None] = {}
+            for size, stride in SEGMENTS:
+                starts = {*range(0, max(1, len(whole) - size + 1), stride), max(0, len(whole) - size)}
+                parts |= {whole[start : start + size]: None for start in sorted(starts)}
+            for part in parts:
                 k = int(EDIT_SHARE * len(part))
                 self.segments.append((item_id, part, k, len(part) + 1 - Q * (k + 1)))
         sizes = [max(0, len(s[1]) - Q + 1) for s in self.segments]
@@ -122,18 +126,20 @@ class PassageIndex:
         place, owner = np.repeat(places, n), self.owner[at]
         band = (place - self.offset[at]) // (self.edits[owner] + 1)
         # Every hit counts for its band and the one before, so neighbouring bands overlap.
-        hits = np.unique(np.stack([np.tile(owner, 2), np.concatenate([band, band - 1]), np.tile(place, 2)]), axis=1)
-        edge = np.flatnonzero(np.any(np.diff(hits[:2], axis=1) != 0, axis=0)) + 1
-        starts = np.concatenate([[0], edge])
-        counts = np.diff(np.concatenate([starts, [hits.shape[1]]]))
+        # Segment, band and the place from the band's start are packed into one number (24, 32 and 8 bits).
+        hits = np.concatenate([(owner << 40) + ((b + 256) << 8) + place - b * (self.edits[owner] + 1) for b in (band, band - 1)])
+        hits.sort()
+        groups = hits[np.diff(hits, prepend=-1) != 0] >> 8
+        starts = np.flatnonzero(np.diff(groups, prepend=-1))
+        groups, counts = groups[starts], np.diff(starts, append=len(groups))
         found = []
-        for s in starts[counts >= self.needed[hits[0, starts]]]:
-            owner, band = int(hits[0, s]), int(hits[1, s])
+        for group in groups[counts >= self.needed[groups >> 32]].tolist():
+            owner, band = group >> 32, (group & 0xFFFFFFFF) - 256
             item_id, part, k, _ = self.segments[owner]
             low = band * (k + 1)
             base = max(0, low - k)
             window = text[base : max(0, low + 2 * (k + 1)) + len(part) + k]
-            edits = edits_within(part, window, k, low - base, low - base + 2 * k + 1)
+            edits = 0 if part in window else edits_within(part, window, k, low - base, low - base + 2 * k + 1)
             if edits is not None:
                 found.append((max(0, low), item_id, edits))
         return found

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from staysight.llm.decontamination import drop_contaminated, edits_within, find_passages
+from staysight.llm.decontamination import PassageIndex, drop_contaminated, edits_within, find_passages
 
 DOCS, ITEMS = "doc_id long, text string, item_id string, edits string", "item_id long, text string"
 LETTERS = "abcdefghijklmnopqrstuvwxyz "
@@ -59,6 +59,21 @@ def test_finds_edited_passages_and_leaves_clean_documents(spark):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in range(120) if i % 3} | {500, 501}
 
 
+def test_finds_short_excerpts_wherever_they_start():
+    rng = random.Random(3)
+    items = [(i, words(rng, 40)) for i in range(10)]
+    index = PassageIndex(items)
+    for size in (13, 15, 20):
+        texts, want = [], []
+        for item, text in items:
+            own = text.split()
+            for start in range(len(own) - size + 1):
+                texts.append(f"{words(rng, 20)} {' '.join(own[start : start + size])} {words(rng, 20)}")
+                want.append(item)
+        found = {(number, item) for number, item, _ in index.search_all(texts)}
+        assert found == set(enumerate(want))
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "some text", "", "")], DOCS), spark.createDataFrame([], ITEMS)
     assert find_passages(docs, items).count() == 0 and drop_contaminated(docs, items).count() == 1
