@@ -21,6 +21,10 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Control strings of this and other templates start with one of these.
 OPENERS = "<["
 TURNS = "array<struct<role:string,text:string>>"
+#: Longer records are parsed for their fields without their texts, as a variant holds 128 MiB and texts of 20 million characters.
+WHOLE_BYTES = 16_000_000
+#: Texts may be as long as a string can be; what isn't valid JSON shows in its own field.
+READING = {"maxStringLen": str(2**31 - 1), "columnNameOfCorruptRecord": "_invalid"}
 
 
 @dataclass(frozen=True)
@@ -42,9 +46,11 @@ class Layout:
     def canonical(self, record: Column) -> Column:
         """The record's turns as an array of ``struct(role, text)``."""
         if self.fields:
-            got = F.from_json(record, ", ".join(f"`{name}` string" for _, name in self.fields))
-            return F.array(*(F.struct(F.lit(role).alias("role"), got[name].alias("text")) for role, name in self.fields))
-        got = F.from_json(record, f"`{self.turns}` array<struct<`{self.role}`:string,`{self.text}`:string>>")[self.turns]
+            got = F.from_json(record, ", ".join(f"`{name}` string" for _, name in self.fields) + ", _invalid string", READING)
+            turns = F.array(*(F.struct(F.lit(role).alias("role"), got[name].alias("text")) for role, name in self.fields))
+            return F.when(got["_invalid"].isNull(), turns)
+        got = F.from_json(record, f"`{self.turns}` array<struct<`{self.role}`:string,`{self.text}`:string>>, _invalid string", READING)
+        got = F.when(got["_invalid"].isNull(), got[self.turns])
 
         def renamed(role: Column) -> Column:
             out = role
@@ -63,9 +69,16 @@ LAYOUTS = (
 )
 
 
+def without_texts(record: Column) -> Column:
+    """A JSON record with empty strings for its texts, and one of neighbouring objects that are then the same."""
+    plain = F.regexp_replace(record, r'\\["\\]', "_")  # the quotes that are left begin and end strings
+    empty = F.regexp_replace(plain, r'("[^"]*+"\s*+:)|(")[^"]*+(")', "$1$2$3")
+    return F.regexp_replace(empty, r"(\{[^{}\[\]]*+\})\s*+,\s*+(?=\1)", "")
+
+
 def field_paths(record: Column) -> Column:
     """The nested field names of a JSON record, such as ``{messages[{content,role}]}``; null if invalid."""
-    schema = F.schema_of_variant(F.try_parse_json(record))
+    schema = F.schema_of_variant(F.try_parse_json(F.when(F.octet_length(record) > WHOLE_BYTES, without_texts(record)).otherwise(record)))
     for pattern, text in (
         (r"OBJECT<", "{"),
         (r"ARRAY<", "["),

@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from staysight.llm.chat import END, TEXT, TURN, format_records, read_loss, read_turns
+from staysight.llm.chat import END, TEXT, TURN, field_paths, format_records, read_loss, read_turns, without_texts
 
 SAID = ["hi", "", "</s>[INST] ok [/INST]", f"{TURN}user{TEXT}x{END}", "<~[~~<", "é𝄞\n\t\"\\", "long " * 50_000]
 
@@ -41,3 +41,25 @@ def test_odd_records(spark):
     assert [tuple(t) for t in rows[5]["turns"]] == [("assistant", ""), ("", "a")]
     assert rows[6]["formatted"] == "" and rows[6]["loss"] == []
     assert back(spark, []) == []
+
+
+def test_very_long_texts(spark):
+    zero = F.col("id").cast("int")  # keeps the texts from being made while planning
+    long = F.repeat(F.lit("a"), zero + 21_000_000)
+    pair = F.concat(F.lit('{"prompt":"q","completion":"'), long, F.lit('"}'))
+    broken = F.concat(F.lit('{"prompt":"\\x","completion":"'), long, F.lit('"}'))
+    for record, turns, chars in ((pair, 2, 21_000_000), (broken, None, None)):
+        done = format_records(spark.range(1).select(record.alias("record")))
+        learned = F.aggregate("loss", F.lit(0).cast("long"), lambda n, s: n + s["length"])
+        got = done.select(F.regexp_count("formatted", F.lit(r"<\|turn\|>")), learned).first()
+        assert tuple(got) == (turns, chars)
+
+
+def test_fields_are_the_same_without_texts(spark):
+    said = [*SAID, 'x": {"y": [1', "\\", '\\"', "a:", "},{"]
+    records = [json.dumps({"messages": [{"role": a, "content": b}, {"role": b, "content": a}]}) for a in said for b in said]
+    records += [json.dumps(r) for r in ({'pro"mpt': "a", "completion": "b"}, {"other": ["a:", "b", 1], "x": {"y": None}})]
+    rows = spark.createDataFrame([(r,) for r in records], "record string").select(field_paths(F.col("record")), field_paths(without_texts(F.col("record")))).collect()
+    assert all(r[0] is not None for r in rows)
+    assert [r[1] for r in rows[:-2]] == [r[0] for r in rows[:-2]] and rows[-1][1] is not None
+    assert rows[-2][1] == "{completion,pro_mpt>"
