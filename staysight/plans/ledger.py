@@ -7,10 +7,14 @@ of at most k rows per partition, never a full sort.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staysight.operators.scalars import with_scalars
+from staysight.plans.common import output_dir
+from staysight.sources.result_files import load_result_files, save_result_files
 from staysight.sources.scores import read_trials
 
 LEDGER_SQL = "ledger AS (SELECT DISTINCT ON (result_id) * FROM trial_results ORDER BY result_id)"
@@ -37,6 +41,22 @@ SELECT """ + ", ".join(TRIAL_COLUMNS) + """, (SELECT count(*) FROM ledger WHERE
 FROM ledger WHERE status = 'ok'"""
 
 
+def result_files_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the ledger as one result file per run and split, and load these files as one table.
+
+    Files are written to a new folder below ``out_dir``.
+    """
+    folder = f"{out_dir or output_dir(spark, 'result_files', data_dir)}/{uuid.uuid4().hex}"
+    return load_result_files(spark, save_result_files(read_trials(spark, data_dir), folder))
+
+
+RESULT_FILES_LOAD_SQL = "WITH " + LEDGER_SQL + """
+SELECT run_name || '/' || split AS source_file, result_id,
+  CASE WHEN run_name <> 'ensemble_search' THEN feature_config END AS feature_config, model_name AS model,
+  threshold_strategy, threshold, pr_auc, roc_auc, recall, precision, f1, accuracy, tn, fp, fn, tp, fit_seconds
+FROM ledger WHERE status = 'ok'"""
+
+
 def _top(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 

@@ -23,9 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysight.operators import metrics as Mx
+from staysight.operators.boosting import BoostedTrees, fit_boosted
 from staysight.operators.neighbours import distinct_vectors, inverse_distance_vote, nearest
 from staysight.operators.sampling import downsample_negatives, seeded_hash
 from staysight.operators.scalars import with_scalars
+from staysight.operators.stumps import boost_stumps, fit_steps, score_stumps, with_codes
 from staysight.plans.common import ELIGIBLE_SQL, SPLIT_SQL, eligible_with_split, stays_sql, with_ctes
 from staysight.plans.encoders import categorical_and_numeric, prepare_matrix
 from staysight.plans.features import FINAL_CONFIG, feature_table
@@ -226,18 +228,24 @@ def _downsampled(train: DataFrame, ratio: float, seed: int) -> DataFrame:
     return train.join(keep.select("encounter_id"), "encounter_id", "left_semi")
 
 
-def boosted_trees(
-    spark: SparkSession, data_dir: str, *, depth: int = 6, rate: float = 0.1, rounds: int = 150, ratio: float = 7.5
-) -> DataFrame:
-    """Log-loss gradient-boosted trees on training rows downsampled to ``ratio`` negatives per positive.
+def boost_matrix(matrix: DataFrame, names: list[str], *, ratio: float = 7.5, seed: int = SEED, **schedule) -> BoostedTrees:
+    """Boosted trees on the matrix's training rows, with ``ratio`` negatives per positive.
 
-    The long, slow schedule (rate 0.02, up to 1,500 rounds) is available through the
-    arguments; the default trades it for a shorter schedule with a larger step.
+    Its validation rows choose the round. ``schedule`` goes to :func:`fit_boosted`.
+    """
+    train = cut_lineage(_downsampled(matrix.filter(F.col("split") == "train"), ratio, seed))
+    validation = matrix.filter(F.col("split") == "validation")
+    return fit_boosted(train, validation, bins=_max_bins(matrix, names), seed=seed, **schedule)
+
+
+def boosted_trees(spark: SparkSession, data_dir: str, **schedule) -> DataFrame:
+    """Scores of log-loss gradient-boosted trees of depth 6 at rate 0.02, up to 1,500 rounds.
+
+    Training stops after 140 rounds without gain in validation average precision, and the
+    best round scores the held-out stays.
     """
     matrix, names = learner_matrix(spark, data_dir)
-    train, held = _split(matrix)
-    gbt = GBTClassifier(maxDepth=depth, stepSize=rate, maxIter=rounds, maxBins=_max_bins(matrix, names), seed=SEED)
-    return positive_probability(gbt.fit(_downsampled(train, ratio, SEED)), held)
+    return boost_matrix(matrix, names, **schedule).score(_split(matrix)[1], "encounter_id", "split", "label")
 
 
 def mlp(spark: SparkSession, data_dir: str, hidden: tuple[int, ...] = (64, 32), ratio: float = 2.0) -> DataFrame:
@@ -279,32 +287,26 @@ def top_feature_importance(spark: SparkSession, data_dir: str, top: int = 10) ->
     return spark.createDataFrame([(i + 1, n, float(v)) for i, (n, v) in enumerate(rows)], "rank int, feature string, importance double")
 
 
-def adaboost(spark: SparkSession, data_dir: str, rounds: int = 20, undersample: bool = False) -> DataFrame:
-    """Discrete AdaBoost of decision stumps; ``undersample`` balances classes before each
-    round (RUSBoost). Each round's weights are materialised so lineage stays short."""
-    matrix, names = learner_matrix(spark, data_dir)
-    train, held = _split(matrix)
-    y = F.when(F.col("label") == 1, 1.0).otherwise(-1.0)
-    n = train.count()
-    data = cut_lineage(train.withColumn("weight", F.lit(1.0 / n)))
-    stumps = []
-    for r in range(rounds):
-        fit_on = _downsampled(data, 1.0, SEED + r) if undersample else data
-        model = DecisionTreeClassifier(maxDepth=1, weightCol="weight", maxBins=_max_bins(matrix, names)).fit(fit_on)
-        pred = model.transform(data).withColumn("__h", F.when(F.col("prediction") == 1.0, 1.0).otherwise(-1.0))
-        err = pred.agg((F.sum(F.when(F.col("__h") != y, F.col("weight")).otherwise(0.0)) / F.sum("weight")).alias("e")).first()["e"]
-        err = min(max(err, 1e-10), 1 - 1e-10)
-        alpha = 0.5 * math.log((1 - err) / err)
-        stumps.append((model, alpha))
-        updated = pred.withColumn("weight", F.col("weight") * F.exp(-alpha * y * F.col("__h")))
-        total = updated.agg(F.sum("weight")).first()[0]
-        data = cut_lineage(updated.withColumn("weight", F.col("weight") / total).select(*train.columns, "weight"))
-    margin = F.lit(0.0)
-    scored = held
-    for i, (model, alpha) in enumerate(stumps):
-        scored = model.setPredictionCol(f"__p{i}").setProbabilityCol(f"__pr{i}").setRawPredictionCol(f"__r{i}").transform(scored)
-        margin = margin + alpha * F.when(F.col(f"__p{i}") == 1.0, 1.0).otherwise(-1.0)
-    return scored.select("encounter_id", "split", "label", (1.0 / (1.0 + F.exp(-2.0 * margin))).alias("score"))
+def _boosted_stumps(spark: SparkSession, data_dir: str, rounds: int, rate: float, undersample: bool) -> DataFrame:
+    """Scores of boosted stumps on every column of a stay but its ids and outcome."""
+    cohort = eligible_with_split(spark, data_dir)
+    inputs = [f for f in cohort.schema.fields if f.name not in ("encounter_id", "patient_nbr", "readmitted", "label", "split")]
+    texts, numbers = ([f.name for f in inputs if (f.dataType.simpleString() == "string") == text] for text in (True, False))
+    train = cohort.filter(F.col("split") == "train")
+    steps = fit_steps(train, texts, numbers)
+    rows = cut_lineage(with_codes(cohort, steps, "encounter_id", "split", "label"))
+    table = boost_stumps(rows.filter(F.col("split") == "train"), len(inputs), rounds=rounds, rate=rate, undersample=undersample)
+    return score_stumps(rows.filter(F.col("split") != "train"), table, "encounter_id", "split", "label")
+
+
+def adaboost(spark: SparkSession, data_dir: str, rounds: int = 180, rate: float = 0.04) -> DataFrame:
+    """Adaptive boosting of decision stumps, both classes weighing the same at the start."""
+    return _boosted_stumps(spark, data_dir, rounds, rate, undersample=False)
+
+
+def undersampled_boosting(spark: SparkSession, data_dir: str, rounds: int = 260, rate: float = 0.04) -> DataFrame:
+    """Adaptive boosting of stumps that see a fresh balanced draw of training stays in every round."""
+    return _boosted_stumps(spark, data_dir, rounds, rate, undersample=True)
 
 
 def underbagging(spark: SparkSession, data_dir: str, bags: int = 5, learner: str = "forest") -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysight.operators.scalars import with_scalars
-from staysight.plans.common import ELIGIBLE_SQL, eligible, stays_sql, with_ctes
-from staysight.sources.encounters import DRUG_COLUMNS
+from staysight.plans.common import ELIGIBLE_SQL, eligible, output_dir, stays_sql, with_ctes
+from staysight.sources.encounters import COUNT_COLUMNS, DRUG_COLUMNS
 from staysight.sources.scores import INCOMING_SCHEMA, incoming_records
+from staysight.streaming.history import update_history
 
 # Integer and text columns of an arriving record (ids and arrival time excluded).
 RECORD_INT_COLUMNS = [f.name for f in INCOMING_SCHEMA.fields if f.dataType.simpleString() == "int"]
@@ -120,3 +121,16 @@ SELECT r.record_id, r.patient_nbr, coalesce(s.n, 0) AS prior_encounters, coalesc
   CASE WHEN coalesce(s.n, 0) > 0 THEN s.k / s.n ELSE 0.0 END AS prior_readmit30_rate,
   e.encounter_id AS last_encounter_id, e.time_in_hospital AS last_time_in_hospital, e.readmitted AS last_readmitted
 FROM records r LEFT JOIN s ON r.patient_nbr = s.patient_nbr LEFT JOIN eligible e ON e.encounter_id = s.last_id"""
+
+
+def patient_history_upkeep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Feed the export to the stored patient history as a stream; returns the history."""
+    target = out_dir or output_dir(spark, "patient_history", data_dir)
+    return update_history(spark, f"{data_dir}/encounters*.parquet", target)
+
+
+PATIENT_HISTORY_UPKEEP_SQL = with_ctes(stays_sql(), ELIGIBLE_SQL) + """
+SELECT patient_nbr, count(*) AS stays, sum(label)::BIGINT AS readmit30_count,
+  count(*) FILTER (WHERE readmitted IN ('<30', '>30')) AS readmit_any_count, max(encounter_id) AS last_encounter_id,
+  arg_max(readmitted, encounter_id) AS last_readmitted, """ + ", ".join(f"avg({c}) AS avg_{c}" for c in COUNT_COLUMNS) + """
+FROM eligible GROUP BY patient_nbr"""
