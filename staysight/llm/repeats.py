@@ -131,6 +131,19 @@ def may_share(parts: list[bytes], anchors: np.ndarray, length: int = LENGTH) ->
     return found
 
 
+def by_anchor(parts: list[bytes], anchors: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[np.ndarray]:
+    """The numbers of the parts in groups of about ``size`` bytes. Parts with equal anchors stay together."""
+    sizes = np.array([len(p) for p in parts])
+    sums, factors = prefix_sums(np.frombuffer(b"".join(parts), np.uint8))
+    at = np.cumsum(sizes) - sizes + anchors
+    keys = (sums[at + GRAM] - sums[at]) * factors[at]
+    order = np.argsort(keys, kind="stable")
+    heads = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+    before = (np.cumsum(sizes[order]) - sizes[order])[heads]
+    cuts = heads[1:][np.diff(before // size) > 0]
+    yield from np.split(order, cuts)
+
+
 def _stretches(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Number of the text, first and last string, anchor, its hash and the content's, of every stretch."""
     at = 0
@@ -288,7 +301,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, *columns: Column) -> t
         open_ = np.flatnonzero(may_share(texts, anchor, length))
         if not len(open_):
             return known
-        least = earliest_owner([texts[i] for i in open_], doc[open_], length)
+        least: list = [None] * len(open_)
+        for some in by_anchor([texts[i] for i in open_], anchor[open_]):
+            for i, owners in zip(some, earliest_owner([texts[i] for i in open_[some]], doc[open_[some]], length)):
+                least[i] = owners
         counts = size[open_] - length + 1
         of = np.repeat(open_, counts)
         hits = np.flatnonzero(np.concatenate(least) < doc[of])

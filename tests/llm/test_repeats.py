@@ -62,6 +62,21 @@ def test_owner_of_every_string():
             assert own.tolist() == [first[data[k : k + 50]] for k in range(len(data) - 49)]
 
 
+def test_groups_by_anchor_find_the_same_owners():
+    rng = random.Random(14)
+    grams = [bytes(rng.choices(b"xyz", k=repeats.GRAM)) for _ in range(7)]
+    anchors = np.array([rng.randrange(32) for _ in range(90)])
+    parts = [bytes(rng.choices(b"ab", k=a)) + rng.choice(grams) + bytes(rng.choices(b"ab", k=40)) for a in anchors.tolist()]
+    parts[40:50], anchors[40:50] = parts[:10], anchors[:10]
+    owners = rng.sample(range(1000), 90)
+    whole = repeats.earliest_owner(parts, np.array(owners))
+    groups = list(repeats.by_anchor(parts, anchors, 500))
+    assert sorted(np.concatenate(groups).tolist()) == list(range(90)) and len(groups) > 3
+    for group in groups:
+        found = repeats.earliest_owner([parts[i] for i in group], np.array(owners)[group])
+        assert all(np.array_equal(whole[i], own) for i, own in zip(group, found))
+
+
 def test_digests_equal_brute_force(spark, monkeypatch):
     docs = texts(9)
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, block string")
