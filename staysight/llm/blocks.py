@@ -46,7 +46,7 @@ _INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
 _CHUNK = 1 << 20
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(base: int, count: int) -> np.ndarray:
     return np.concatenate([[np.uint64(1)], np.full(count - 1, base, np.uint64)]).cumprod(dtype=np.uint64)
 

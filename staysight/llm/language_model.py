@@ -115,7 +115,7 @@ def score(docs: DataFrame, learn: str = "learn") -> DataFrame:
     count and are scored each. With nothing to learn from, all scores are 0.
     """
     blocks = in_blocks(docs, F.coalesce(F.col(learn), F.lit(False)).alias("learn"))
-    shards = blocks.shards
+    shards = 2 * blocks.shards  # a shard holds both the words and the bigrams of its blocks
 
     def ask(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         tokens, before, sizes = _read(block)
@@ -143,6 +143,8 @@ def score(docs: DataFrame, learn: str = "learn") -> DataFrame:
         word_counts = np.bincount(place, joined("word_counts", "<u4"), len(words))[place].astype("<i8")
         kinds, tokens = int(len(np.unique(place[word_counts > 0]))), int(joined("word_counts", "<u4").sum())
         word_at = np.cumsum([0, *(len(x) // 8 for x in asked["words"])])
+        told = [word_counts[a:b].tobytes() for a, b in zip(word_at[:-1], word_at[1:])]
+        del words, place, word_counts
         pair = joined("low", "<u4").astype(np.uint64) | (joined("high", np.uint8).astype(np.uint64) << np.uint64(32))
         pairs, place = np.unique(pair, return_inverse=True)
         local = joined("counts", "<u4")
@@ -150,8 +152,8 @@ def score(docs: DataFrame, learn: str = "learn") -> DataFrame:
         pair_at = np.cumsum([0, *(len(x) // 4 for x in asked["low"])])
         rows = []
         for k, block in enumerate(asked["block"]):
-            w, p = slice(*word_at[k : k + 2]), slice(*pair_at[k : k + 2])
-            rows.append((block, key[0], tokens, kinds, word_counts[w].tobytes(), build_filter(pair[p], known[p], total[p]).tobytes()))
+            p = slice(*pair_at[k : k + 2])
+            rows.append((block, key[0], tokens, kinds, told[k], build_filter(pair[p], known[p], total[p]).tobytes()))
         return pd.DataFrame(rows, columns=["block", "shard", "tokens", "kinds", "word_counts", "filter"])
 
     def rate(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
