@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,8 +29,8 @@ from staysight.session import cut_lineage
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-#: Words whose ids a task remembers; their text is at most a few dozen megabytes.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a Python worker remembers; they take about 160 MB.
+REMEMBERED_WORDS = 800_000
 REMEMBERED_CHARS = 64
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -47,6 +50,10 @@ class _WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        #: Marks that the tokenizer parts from a word before them, and whether it ignores case.
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda text: [text]
+        self.marks = "".join(mark for mark in string.punctuation if len(split(f"a{mark}")) == 2)
+        self.ignores_case = self.encode("aBÉ") == self.encode("abé")
 
     def of(self, text: str) -> bytes:
         if self.NOT_SPACE.search(text):
@@ -57,14 +64,27 @@ class _WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
+        stem, latin = word.rstrip(self.marks), max(word) < "\u0100"  # lower case can change other letters' kind
+        if latin and stem != word and stem.isalpha():
+            ids = self[stem] + self[word[len(stem) :]]
+        elif latin and self.ignores_case and word != word.lower():
+            ids = self[word.lower()]
+        else:
+            ids = self.encode(word)
         if len(word) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED_WORDS:
-                self.clear()
+                for old in list(islice(self, REMEMBERED_WORDS // 4)):
+                    del self[old]
             self[word] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer_file: str) -> _WordIds:
+    """The ids that this Python worker remembers from task to task."""
+    return _WordIds(tokenizer_file)
+
+
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Cut every document's ids, closed by ``END_ID``, into pieces of at most ``size`` tokens.
 
@@ -74,7 +94,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = _WordIds(tokenizer_file)
+        ids_of = _word_ids(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):

@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from staysight.llm.packing import pack_texts, plan_sequences
+from staysight.llm.packing import _WordIds, pack_texts, plan_sequences
 
 
 def lower_bound(counts, size):
@@ -92,3 +92,13 @@ def test_texts_round_trip(spark):
         assert own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]]
         assert own["length"].sum() <= 16
     assert pack_texts(docs.limit(0), path, 16).count() == 0
+
+
+def test_remembered_words_give_the_ids_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words, rng = _WordIds(path), random.Random(16)
+    letters = [*"abAB'sSTéÉßİΣσς.,!?<|>_-1²½ªº\u0301\u00ad ", "<|endoftext|>", "'LL", "\x1c"]
+    for _ in range(3000):
+        text = "".join(rng.choices(letters, k=rng.randrange(1, 9)))
+        ids = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert words.of(text) == np.array(ids, "<u4").tobytes(), text
