@@ -150,6 +150,17 @@ def read_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays_from_export(read_encounters(spark, f"{data_dir}/encounters.parquet"))
 
 
+def read_dated_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays with their days from ``<data_dir>/stay_dates.parquet``: ``admitted_on`` and ``discharged_on``.
+
+    A stay is discharged ``time_in_hospital`` days after admission; those without a day of
+    admission are left out.
+    """
+    dates = spark.read.parquet(f"{data_dir}/stay_dates.parquet").select("encounter_id", "admitted_on")
+    dated = read_stays(spark, data_dir).join(dates.dropna().dropDuplicates(["encounter_id"]), "encounter_id")
+    return dated.withColumn("discharged_on", F.date_add("admitted_on", F.col("time_in_hospital")))
+
+
 def is_eligible(discharge: Column | None = None) -> Column:
     """True unless the stay ended in death or hospice."""
     d = discharge if discharge is not None else F.col("discharge_disposition_id")

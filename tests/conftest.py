@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["encounters", "model_scores", "trial_results", "incoming_records"]
+TABLES = ["encounters", "model_scores", "trial_results", "incoming_records", "stay_dates"]
 
 
 def data_root() -> str:
