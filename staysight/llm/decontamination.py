@@ -27,6 +27,8 @@ MIN_ITEM = 24
 BLOCK_CHARS = 600_000
 #: Text that a task searches at once; longer single texts are searched alone.
 CHUNK_BYTES = 4_000_000
+#: Places where q-grams of a text and of segments agree that are compared at once.
+SLICE_HITS = 2_000_000
 _HASH, _BITS = np.uint64(0x9E3779B97F4A7C15), 24
 
 
@@ -72,7 +74,8 @@ class PassageIndex:
 
     def __init__(self, items: Iterable[tuple[int, str | None]]):
         self.segments: list[tuple[int, bytes, int, int]] = []  # item, text, edits allowed, hits needed
-        for item_id, text in items:
+        numbers: list[int] = []  # of the item that each segment belongs to
+        for number, (item_id, text) in enumerate(items):
             whole = normalise(text)
             if len(whole) < MIN_ITEM:
                 continue
@@ -83,6 +86,10 @@ class PassageIndex:
             for part in parts:
                 k = int(EDIT_SHARE * len(part))
                 self.segments.append((item_id, part, k, len(part) + 1 - Q * (k + 1)))
+                numbers.append(number)
+        self.items = np.array(numbers, np.int64)
+        #: No band of a segment covers more of a text than this.
+        self.reach = max((len(part) + 2 * (k + 1) for _, part, k, _ in self.segments), default=0)
         sizes = [max(0, len(s[1]) - Q + 1) for s in self.segments]
         grams = np.concatenate([_grams(s[1]) for s in self.segments]) if self.segments else np.zeros(0, "<u8")
         order = np.argsort(grams, kind="stable")
@@ -121,9 +128,33 @@ class PassageIndex:
         if not len(places):
             return []
         first, last = (np.searchsorted(self.grams, grams[places], side) for side in ("left", "right"))
+        breaks = np.flatnonzero(np.frombuffer(text, np.uint8) == ord("\n"))
+        found, exact = [], set()
+        for part in self._slices(places, last - first):
+            start, end = np.searchsorted(breaks, places[part][[0, -1]])
+            done = [item for number, item in exact if number == start == end]
+            found += self._align(text, breaks, self._bands(places[part], first[part], last[part], done), exact)
+        return found
+
+    def _slices(self, places: np.ndarray, hits: np.ndarray) -> Iterator[slice]:
+        """Runs of places with about ``SLICE_HITS`` hits each, which overlap so that each band lies within one."""
+        total, start = np.cumsum(hits), 0
+        while True:
+            enough = np.searchsorted(total, total[start] - hits[start] + SLICE_HITS, "right")
+            stop = int(max(enough, np.searchsorted(places, places[start] + 2 * self.reach)))
+            yield slice(start, stop)
+            if stop >= len(places):
+                return
+            start = int(np.searchsorted(places, places[stop] - self.reach))
+
+    def _bands(self, places: np.ndarray, first: np.ndarray, last: np.ndarray, done: list[int]) -> np.ndarray:
+        """Segments and diagonal bands with enough hits, but for items that are ``done``; packed as 32 bits each."""
         n = last - first
         at = np.repeat(first - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
         place, owner = np.repeat(places, n), self.owner[at]
+        if done:
+            left = ~np.isin(self.items, done)[owner]
+            at, place, owner = at[left], place[left], owner[left]
         band = (place - self.offset[at]) // (self.edits[owner] + 1)
         # Every hit counts for its band and the one before, so neighbouring bands overlap.
         # Segment, band and the place from the band's start are packed into one number (24, 32 and 8 bits).
@@ -132,16 +163,33 @@ class PassageIndex:
         groups = hits[np.diff(hits, prepend=-1) != 0] >> 8
         starts = np.flatnonzero(np.diff(groups, prepend=-1))
         groups, counts = groups[starts], np.diff(starts, append=len(groups))
-        found = []
-        for group in groups[counts >= self.needed[groups >> 32]].tolist():
-            owner, band = group >> 32, (group & 0xFFFFFFFF) - 256
+        return groups[counts >= self.needed[groups >> 32]]
+
+    def _align(self, text: bytes, breaks: np.ndarray, groups: np.ndarray, exact: set[tuple[int, int]]) -> list[tuple[int, int, int]]:
+        """The bands that hold their segment within its edits.
+
+        ``exact`` gathers the texts and items that match without edits; nothing more is to be
+        learned about these. Repetitive texts show the same window again and again, so each is
+        aligned once.
+        """
+        found, known = [], {}
+        lows = ((groups & 0xFFFFFFFF) - 256) * (self.edits[groups >> 32] + 1)
+        numbers = np.searchsorted(breaks, lows + MIN_ITEM // 2)
+        for owner, low, number in zip((groups >> 32).tolist(), lows.tolist(), numbers.tolist()):
             item_id, part, k, _ = self.segments[owner]
-            low = band * (k + 1)
+            pair = number, int(self.items[owner])
+            if pair in exact:
+                continue
             base = max(0, low - k)
             window = text[base : max(0, low + 2 * (k + 1)) + len(part) + k]
-            edits = 0 if part in window else edits_within(part, window, k, low - base, low - base + 2 * k + 1)
+            case = owner, low - base, window
+            if case not in known:
+                known[case] = 0 if part in window else edits_within(part, window, k, low - base, low - base + 2 * k + 1)
+            edits = known[case]
             if edits is not None:
                 found.append((max(0, low), item_id, edits))
+                if edits == 0:
+                    exact.add(pair)
         return found
 
     def search_all(self, texts: Iterable[str | None]) -> Iterator[tuple[int, int, int]]:

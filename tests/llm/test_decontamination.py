@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+from staysight.llm import decontamination
 from staysight.llm.decontamination import PassageIndex, drop_contaminated, edits_within, find_passages
 
 DOCS, ITEMS = "doc_id long, text string, item_id string, edits string", "item_id long, text string"
@@ -74,6 +76,28 @@ def test_finds_short_excerpts_wherever_they_start():
         assert found == set(enumerate(want))
 
 
+def test_long_runs_of_one_character_stay_small():
+    """Ruled lines and blanks to fill in repeat the same few q-grams at every place."""
+    rng = random.Random(4)
+    gap, plain = "Name: " + "_" * 120 + " of the pupil", words(rng, 40)
+    index = PassageIndex([(1, gap), (2, plain), (3, "_" * 60 + "=" + "_" * 60)])
+    long_run = words(rng, 30) + " " + "_" * 1_000_000 + " " + plain
+    tracemalloc.start()
+    found = {(number, item) for number, item, _ in index.search_all([words(rng, 50), long_run, plain, "_" * 30])}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == {(1, 1), (1, 2), (1, 3), (2, 2)} and peak < 500_000_000
+
+
+def test_slices_find_what_one_pass_finds(monkeypatch):
+    rng = random.Random(5)
+    items = [(i, words(rng, 40)) for i in range(20)]
+    texts = [words(rng, 30) + " " + rng.choice(items)[1][rng.randrange(60) :] + " " + words(rng, 30) for _ in range(60)]
+    whole = set(PassageIndex(items).search_all(texts))
+    monkeypatch.setattr(decontamination, "SLICE_HITS", 50)
+    assert {(n, i) for n, i, _ in PassageIndex(items).search_all(texts)} == {(n, i) for n, i, _ in whole}
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "some text", "", "")], DOCS), spark.createDataFrame([], ITEMS)
     assert find_passages(docs, items).count() == 0 and drop_contaminated(docs, items).count() == 1
