@@ -12,6 +12,8 @@ texts already show.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +31,9 @@ WEIGHT = 8.0
 LEAST_SHARES = (0.02, 0.2, 0.5, 0.8)
 #: Numbers of the end of a text and of the place before its first word.
 END, START = np.uint64(1), np.uint64(2)
-_LOW, _KEY_BITS = np.uint64(0xFFFFFFFF), np.uint64((1 << 40) - 1)
+_KEY_BITS = np.uint64((1 << 40) - 1)
 
-ASKED = "shard int, block int, words binary, word_counts binary, low binary, high binary, counts binary"
+ASKED = "shard int, block int, words binary, word_counts binary, pairs binary, counts binary"
 ANSWERED = "block int, shard int, tokens long, kinds long, word_counts binary, filter binary"
 
 
@@ -105,6 +107,28 @@ def _count(keys: np.ndarray, taught: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return every, out
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts by bytes: the lowest of all first. Most higher ones are zero and then compress to nothing."""
+    return counts.view(np.uint8).reshape(-1, counts.itemsize).T.tobytes()
+
+
+def unpack_counts(packed: Iterable[bytes], kind: str) -> np.ndarray:
+    """The counts of some packed arrays, one after the other."""
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(x, np.uint8).reshape(size, -1).T for x in packed]
+    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Keys in ascending order, by their differences."""
+    return pack_counts(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(packed: Iterable[bytes]) -> np.ndarray:
+    """The keys of some packed arrays, one after the other."""
+    return np.concatenate([np.cumsum(unpack_counts([x], "<u8"), dtype=np.uint64) for x in packed])
+
+
 def score(docs: DataFrame, learn: str = "learn") -> DataFrame:
     """Score every text with what the rows marked in the boolean column ``learn`` say.
 
@@ -131,25 +155,22 @@ def score(docs: DataFrame, learn: str = "learn") -> DataFrame:
         rows = []
         for s in range(shards):
             w, p = slice(*word_at[s : s + 2]), slice(*pair_at[s : s + 2])
-            low, high = (pairs[p] & _LOW).astype("<u4"), (pairs[p] >> np.uint64(32)).astype(np.uint8)
-            rows.append((s, key[0], words[w].tobytes(), word_counts[w].tobytes(), low.tobytes(), high.tobytes(), counts[p].tobytes()))
-        return pd.DataFrame(rows, columns=["shard", "block", "words", "word_counts", "low", "high", "counts"])
+            rows.append((s, key[0], pack_keys(words[w]), pack_counts(word_counts[w]), pack_keys(pairs[p] & _KEY_BITS), pack_counts(counts[p])))
+        return pd.DataFrame(rows, columns=["shard", "block", "words", "word_counts", "pairs", "counts"])
 
     def answer(key: tuple, asked: pd.DataFrame) -> pd.DataFrame:
-        def joined(column: str, kind: str) -> np.ndarray:
-            return np.frombuffer(b"".join(asked[column]), kind)
-
-        words, place = np.unique(joined("words", "<u8"), return_inverse=True)
-        word_counts = np.bincount(place, joined("word_counts", "<u4"), len(words))[place].astype("<i8")
-        kinds, tokens = int(len(np.unique(place[word_counts > 0]))), int(joined("word_counts", "<u4").sum())
+        words, place = np.unique(unpack_keys(asked["words"]), return_inverse=True)
+        taught = unpack_counts(asked["word_counts"], "<u4")
+        word_counts = np.bincount(place, taught, len(words))[place].astype("<i8")
+        kinds, tokens = int(len(np.unique(place[word_counts > 0]))), int(taught.sum())
         word_at = np.cumsum([0, *(len(x) // 8 for x in asked["words"])])
-        told = [word_counts[a:b].tobytes() for a, b in zip(word_at[:-1], word_at[1:])]
-        del words, place, word_counts
-        pair = joined("low", "<u4").astype(np.uint64) | (joined("high", np.uint8).astype(np.uint64) << np.uint64(32))
+        told = [pack_counts(word_counts[a:b]) for a, b in zip(word_at[:-1], word_at[1:])]
+        del words, place, word_counts, taught
+        pair = unpack_keys(asked["pairs"])
         pairs, place = np.unique(pair, return_inverse=True)
-        local = joined("counts", "<u4")
+        local = unpack_counts(asked["counts"], "<u4")
         known, total = levels(local), levels(np.bincount(place, local, len(pairs)))[place]
-        pair_at = np.cumsum([0, *(len(x) // 4 for x in asked["low"])])
+        pair_at = np.cumsum([0, *(len(x) // 8 for x in asked["pairs"])])
         rows = []
         for k, block in enumerate(asked["block"]):
             p = slice(*pair_at[k : k + 2])
@@ -165,7 +186,7 @@ def score(docs: DataFrame, learn: str = "learn") -> DataFrame:
         taught = np.repeat(block["learn"].to_numpy(bool), sizes)
         words, _ = _count(tokens, taught)
         word_counts = np.empty(len(words), np.int64)
-        word_counts[np.argsort(mix(words) % np.uint64(shards), kind="stable")] = np.frombuffer(b"".join(answers["word_counts"]), "<i8")
+        word_counts[np.argsort(mix(words) % np.uint64(shards), kind="stable")] = unpack_counts(answers["word_counts"], "<i8")
         seen = word_counts[np.searchsorted(words, tokens)].astype(float)
         first = before == START
         contexts = word_counts[np.searchsorted(words, np.where(first, END, before))].astype(float)  # as many texts start as end

@@ -46,3 +46,11 @@ def test_scores(spark):
     assert sum(r["score"] for r in held) > 0.8 * sum(r["base_score"] for r in held)
     assert lm.score(frame.limit(0)).count() == 0
     assert all(r["score"] == 0 for r in lm.score(frame.withColumn("learn", frame["learn"] & False)).collect())
+
+
+def test_packed_numbers_come_back():
+    rng = np.random.default_rng(3)
+    keys = [np.unique(rng.integers(0, 1 << 64, n, np.uint64)) for n in (0, 1, 500)] + [np.array([0, 2**64 - 1], np.uint64)]
+    assert (lm.unpack_keys(map(lm.pack_keys, keys)) == np.concatenate(keys)).all()
+    counts = [rng.integers(0, 1 << 32, n, np.uint32) for n in (3, 0, 70)]
+    assert (lm.unpack_counts(map(lm.pack_counts, counts), "<u4") == np.concatenate(counts)).all()
