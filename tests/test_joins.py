@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from staysight.plans import cohorts, timeline
 from staysight.plans.monitoring import scored_stays
 
 
@@ -11,3 +12,7 @@ def broadcasts(df) -> int:
 
 def test_scores_and_their_stays_are_not_broadcast(spark, sf0001):
     assert broadcasts(scored_stays(spark, sf0001, "race")) == 0
+
+
+def test_outcome_counts_do_not_broadcast_first_stays(spark, sf0001):
+    assert broadcasts(cohorts.cohort_class_counts(spark, sf0001)) == 0
