@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staysight.operators.scalars import with_scalars
 from staysight.plans.common import stays_sql, with_ctes
+from staysight.session import shuffled
 from staysight.sources.encounters import is_eligible, read_dated_stays, readmit30
 
 #: Days before admission that the recent history looks back.
@@ -110,7 +111,7 @@ def recent_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     # A stay that ends on its first day is among those that ended by its admission.
     itself = (F.col("left") <= F.col("day")).cast("int")
     alone = (itself == 1) & (F.col("ended_today") == 1)
-    return dated.join(known, ["patient_nbr", "day"]).select(
+    return dated.join(shuffled(known), ["patient_nbr", "day"]).select(
         "encounter_id",
         (F.col("day") - F.when(alone, F.col("end_before")).otherwise(F.col("last_end"))).alias("days_since_discharge"),
         *((F.col(f"stays_{w}") - itself).alias(f"stays_{w}") for w in LOOKBACKS),
@@ -149,7 +150,7 @@ def return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     after = Window.partitionBy("patient_nbr").orderBy("day").rangeBetween(1, Window.unboundedFollowing)
     returns = days.select("patient_nbr", F.col("day").alias("left"), F.min("admitted").over(after).alias("back"))
     followed = with_scalars(
-        dated.where(is_eligible()).join(returns, ["patient_nbr", "left"]), dated.agg(F.max("day").alias("last_day"))
+        dated.where(is_eligible()).join(shuffled(returns), ["patient_nbr", "left"]), dated.agg(F.max("day").alias("last_day"))
     )
     length = F.least(F.coalesce("back", "last_day") - F.col("left"), F.lit(CURVE_DAYS + 1))
     ends = followed.groupBy("discharge_disposition_id", F.greatest(length, F.lit(0)).alias("day")).agg(

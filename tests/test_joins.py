@@ -24,3 +24,7 @@ def test_cohort_summary_does_not_broadcast_first_stays(spark, sf0001):
 
 def test_stays_and_their_dates_are_not_broadcast(spark, sf0001):
     assert broadcasts(timeline.episode_readmissions(spark, sf0001)) == 0
+
+
+def test_return_curve_does_not_broadcast_patients_days(spark, sf0001):
+    assert broadcasts(timeline.return_curve(spark, sf0001)) == 0
