@@ -1,30 +1,54 @@
-"""Joins of two growing tables shuffle both, however small Spark guesses one of them to be."""
+"""How joins are planned: two growing tables are both shuffled, a small table of groups is broadcast."""
 
 from __future__ import annotations
 
-from staysight.plans import cohorts, timeline
-from staysight.plans.monitoring import scored_stays
+import datetime
 
+import pytest
+
+from staysight.operators import blend, metrics, ranking
+from staysight.plans import cohorts, common, evaluation, monitoring, timeline
+from staysight.sources.encounters import ENCOUNTER_SCHEMA
+from staysight.sources.scores import SCORE_SCHEMA
 
-def broadcasts(df) -> int:
-    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
 
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory) -> str:
+    """Two stays of one patient, with their dates and scores (made up for these tests)."""
+    out = str(tmp_path_factory.mktemp("joins"))
+    values = {"long": 1, "integer": 1, "string": "NO"}
+    stay = {f.name: values[f.dataType.typeName()] for f in ENCOUNTER_SCHEMA}
+    spark.createDataFrame([stay, stay | {"encounter_id": 2}], ENCOUNTER_SCHEMA).write.parquet(f"{out}/encounters.parquet")
+    scored = [("m", s, i, i - 1, 0.5) for i, s in [(1, "validation"), (2, "test")]]
+    spark.createDataFrame(scored, SCORE_SCHEMA).write.parquet(f"{out}/model_scores.parquet")
+    dates = [(i, datetime.date(2020, 1, i)) for i in (1, 2)]
+    spark.createDataFrame(dates, "encounter_id long, admitted_on date").write.parquet(f"{out}/stay_dates.parquet")
+    return out
 
-def test_scores_and_their_stays_are_not_broadcast(spark, sf0001):
-    assert broadcasts(scored_stays(spark, sf0001, "race")) == 0
 
+@pytest.fixture
+def only_marked(spark):
+    """Spark broadcasts only what the library asks it to."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
-def test_outcome_counts_do_not_broadcast_first_stays(spark, sf0001):
-    assert broadcasts(cohorts.cohort_class_counts(spark, sf0001)) == 0
+
+def broadcasts(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
 
 
-def test_cohort_summary_does_not_broadcast_first_stays(spark, sf0001):
-    assert broadcasts(cohorts.cohort_summary(spark, sf0001)) == 0
+def test_scores_and_their_stays_are_not_broadcast(spark, folder):
+    assert broadcasts(monitoring.scored_stays(spark, folder, "race")) == 0
 
 
-def test_stays_and_their_dates_are_not_broadcast(spark, sf0001):
-    assert broadcasts(timeline.episode_readmissions(spark, sf0001)) == 0
+@pytest.mark.parametrize("job", [cohorts.cohort_class_counts, cohorts.cohort_summary])
+def test_first_stays_are_not_broadcast(spark, folder, job):
+    assert broadcasts(job(spark, folder)) == 0
 
 
-def test_return_curve_does_not_broadcast_patients_days(spark, sf0001):
-    assert broadcasts(timeline.return_curve(spark, sf0001)) == 0
+@pytest.mark.parametrize("job", [timeline.episode_readmissions, timeline.return_curve, timeline.recent_history_features])
+def test_dates_and_days_of_patients_are_not_broadcast(spark, folder, job):
+    plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    big = [line for line in plan.splitlines() if "BroadcastHashJoin" in line and ("encounter_id" in line or "patient_nbr" in line)]
+    assert big == []
