@@ -52,3 +52,7 @@ def test_dates_and_days_of_patients_are_not_broadcast(spark, folder, job):
     plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
     big = [line for line in plan.splitlines() if "BroadcastHashJoin" in line and ("encounter_id" in line or "patient_nbr" in line)]
     assert big == []
+
+
+def test_recorded_splits_are_not_broadcast(spark, folder):
+    assert broadcasts(common.eligible_with_split(spark, folder)) == 0
