@@ -56,3 +56,10 @@ def test_dates_and_days_of_patients_are_not_broadcast(spark, folder, job):
 
 def test_recorded_splits_are_not_broadcast(spark, folder):
     assert broadcasts(common.eligible_with_split(spark, folder)) == 0
+
+
+def test_bounds_of_few_groups_are_broadcast(spark, only_marked):
+    rows = spark.createDataFrame([("a", i, 1) for i in range(50)] + [("b", 3, 1)], "g string, x long, one int")
+    summed = ranking.running_totals(rows, ["g"], ["x"], {"place": "one"}, single_task_rows=10)
+    assert broadcasts(summed) == 2  # for the rows and for the sums of their ranges
+    assert {(r["g"], r["x"], r["place"]) for r in summed.collect()} == {("a", i, i + 1) for i in range(50)} | {("b", 3, 1)}
