@@ -63,3 +63,8 @@ def test_bounds_of_few_groups_are_broadcast(spark, only_marked):
     summed = ranking.running_totals(rows, ["g"], ["x"], {"place": "one"}, single_task_rows=10)
     assert broadcasts(summed) == 2  # for the rows and for the sums of their ranges
     assert {(r["g"], r["x"], r["place"]) for r in summed.collect()} == {("a", i, i + 1) for i in range(50)} | {("b", 3, 1)}
+
+
+def test_group_totals_and_thresholds_are_broadcast(spark, folder, only_marked):
+    assert broadcasts(metrics.score_curve(common.scores(spark, folder), ["model"])) == 1
+    assert broadcasts(evaluation.threshold_report(spark, folder)) == 2
