@@ -68,3 +68,4 @@ def test_bounds_of_few_groups_are_broadcast(spark, only_marked):
 def test_group_totals_and_thresholds_are_broadcast(spark, folder, only_marked):
     assert broadcasts(metrics.score_curve(common.scores(spark, folder), ["model"])) == 1
     assert broadcasts(evaluation.threshold_report(spark, folder)) == 2
+    assert broadcasts(evaluation.weighted_blend(spark, folder)) == 2
