@@ -69,3 +69,8 @@ def test_group_totals_and_thresholds_are_broadcast(spark, folder, only_marked):
     assert broadcasts(metrics.score_curve(common.scores(spark, folder), ["model"])) == 1
     assert broadcasts(evaluation.threshold_report(spark, folder)) == 2
     assert broadcasts(evaluation.weighted_blend(spark, folder)) == 2
+
+
+def test_blend_members_are_broadcast(spark, folder, only_marked):
+    members = spark.createDataFrame([("b", "m", 1)], "blend string, model string, members int")
+    assert broadcasts(blend.blended_scores(common.scores(spark, folder), members, "score")) == 1
