@@ -21,10 +21,14 @@ def record_stream(
     spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_pattern: str | None = None
 ) -> DataFrame:
     """Streaming DataFrame of distinct arriving records from the Parquet files in the
-    folder ``source`` (only file names matching ``file_pattern`` when given)."""
+    folder ``source``.
+
+    With ``file_pattern``, only files of matching names are read, and all files in folders of
+    matching names: Spark writes a table as a folder of part files.
+    """
     reader = spark.readStream.schema(INCOMING_SCHEMA)
     if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
+        source = f"{source}/{{{file_pattern}}}"  # a stream takes a single file only by a pattern
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return null_sentinels(reader.parquet(source)).dropDuplicates(["record_id"])

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from staysight.plans.sinks import incoming_record_scoring, incoming_record_stream
 from staysight.sources.scores import incoming_records
 from staysight.streaming.incoming import ingest_until_caught_up
 
@@ -21,3 +22,13 @@ def test_stream_equals_batch_and_survives_restart(spark, sf001):
     assert again.select("record_id").distinct().count() == again.count()
     assert again.exceptAll(batch.select(*again.columns)).count() == 0
     assert again.filter(F.col("race") == "?").count() == 0
+
+
+def test_records_stored_as_a_folder_of_part_files_are_read(spark, sf0001):
+    source = tempfile.mkdtemp(prefix="parts-")
+    for table in ("encounters", "model_scores", "incoming_records"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{source}/{table}.parquet")
+    ids = sorted(r[0] for r in incoming_records(spark, source).select("record_id").collect())
+    assert ids
+    for job in (incoming_record_stream, incoming_record_scoring):
+        assert sorted(r[0] for r in job(spark, source).select("record_id").collect()) == ids
