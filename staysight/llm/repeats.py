@@ -27,6 +27,8 @@ from staysight.llm.blocks import ODD, in_blocks, mix, prefix_sums, runs
 
 LENGTH = 50
 GRAM = 18
+#: Characters of a block: a task holds its texts, and several times their room for what is known of them.
+BLOCK_CHARS = 2_000_000
 #: Text whose anchors are found at once; a longer single text is read alone.
 CHUNK_BYTES = 1 << 20
 #: Parts that a shard's open stretches are compared in.
@@ -234,7 +236,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, *columns: Column) -> t
 
     The spans of a document come in several rows and may overlap.
     """
-    blocks = in_blocks(docs, F.xxhash64("doc_id", "text").alias("row"), *columns)
+    blocks = in_blocks(docs, F.xxhash64("doc_id", "text").alias("row"), *columns, chars=BLOCK_CHARS)
     shards = blocks.shards
 
     def ask(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:

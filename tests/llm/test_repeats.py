@@ -94,3 +94,9 @@ def test_removal_keeps_other_columns(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, row string, block long")
     got = sorted(map(tuple, repeats.remove_repeats(docs, 100).collect()))
     assert got == [rows[0], (2, "twoend", "x", None), rows[2]]
+
+
+def test_a_task_holds_two_million_characters_at_most(spark):
+    docs = spark.range(36).selectExpr("id AS doc_id", "repeat('ab cd ', 16000) AS text")  # made-up texts, 3.5 million characters
+    blocks, _ = repeats.repeated_spans(docs)
+    assert blocks.select("block").distinct().count() == 2

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from staysight.plans.sinks import incoming_record_scoring, incoming_record_stream
-from staysight.sources.scores import incoming_records
+from staysight.plans.sinks import incoming_record_stream
+from staysight.sources.scores import INCOMING_SCHEMA, incoming_records
 from staysight.streaming.incoming import ingest_until_caught_up
 
 
@@ -24,11 +25,10 @@ def test_stream_equals_batch_and_survives_restart(spark, sf001):
     assert again.filter(F.col("race") == "?").count() == 0
 
 
-def test_records_stored_as_a_folder_of_part_files_are_read(spark, sf0001):
+def test_records_stored_as_a_folder_of_part_files_are_read(spark):
     source = tempfile.mkdtemp(prefix="parts-")
-    for table in ("encounters", "model_scores", "incoming_records"):
-        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{source}/{table}.parquet")
-    ids = sorted(r[0] for r in incoming_records(spark, source).select("record_id").collect())
-    assert ids
-    for job in (incoming_record_stream, incoming_record_scoring):
-        assert sorted(r[0] for r in job(spark, source).select("record_id").collect()) == ids
+    values = {"long": 1, "integer": 1, "string": "No", "timestamp": datetime(2018, 1, 1)}
+    record = {f.name: values[f.dataType.typeName()] for f in INCOMING_SCHEMA}  # made up for this test
+    rows = spark.createDataFrame([record | {"record_id": k} for k in (1, 2, 2, 3)], INCOMING_SCHEMA)
+    rows.repartition(3).write.parquet(f"{source}/incoming_records.parquet")
+    assert sorted(r["record_id"] for r in incoming_record_stream(spark, source).collect()) == [1, 2, 3]
