@@ -3,7 +3,8 @@
 Inputs are cut into at most 256 ordered steps once. A round then needs only the boosted
 weight of each class at each step of each input; the best stump follows from these sums. As
 stumps add up, the model is a table with a value for every step, and a row's weight follows
-from its own margin. So a round stores nothing, and a lost task is simply run again.
+from its own margin. So a round stores nothing, and a lost task is simply run again. Rows are
+packed into blocks once, since handing over each row by itself would take most of a round.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from staysight.operators.sampling import hash_rank
 from staysight.session import cut_lineage
 
 STEPS = 64
+#: Rows that a block holds at least, but for the last one of a task.
+BLOCK_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,16 @@ class Steps:
         return out
 
 
+def _value_counts(batches: Iterator[pa.RecordBatch], texts: list[str]) -> Iterator[pa.RecordBatch]:
+    """Rows and positives for each value of each text column, batch by batch."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        for name in texts:
+            found = pa.table({"value": table[name], "label": table["label"]}).group_by("value").aggregate([("label", "count"), ("label", "sum")])
+            columns = [pa.array([name] * len(found)), found["value"], found["label_count"], found["label_sum"]]
+            yield from pa.table(columns, names=["name", "value", "n", "p"]).to_batches()
+
+
 def fit_steps(train: DataFrame, texts: list[str], numbers: list[str], min_share: float = 1e-4, min_rows: int = 20) -> Steps:
     """Steps from training rows with ``label``: categories by their smoothed positive rate, then quantiles.
 
@@ -49,8 +63,9 @@ def fit_steps(train: DataFrame, texts: list[str], numbers: list[str], min_share:
     the table of categories stays small.
     """
     total = train.agg(F.count("*").alias("n"), F.coalesce(F.avg("label"), F.lit(0.0)).alias("prior")).first()
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.coalesce(c, F.lit("")).alias("value")) for c in texts])).alias("x")
-    counts = train.select("label", pairs).groupBy("x.name", "x.value").agg(F.count("*").alias("n"), F.sum("label").alias("p"))
+    filled = train.select(F.col("label").cast("long").alias("label"), *[F.coalesce(c, F.lit("")).alias(c) for c in texts])
+    parts = filled.mapInArrow(lambda batches: _value_counts(batches, texts), "name string, value string, n long, p long")
+    counts = parts.groupBy("name", "value").agg(F.sum("n").alias("n"), F.sum("p").alias("p"))
     categories: dict[str, dict[str, float]] = {c: {} for c in texts}
     for row in counts.where(F.col("n") >= max(min_rows, min_share * total["n"])).collect():
         categories[row["name"]][row["value"]] = (row["p"] + min_rows * total["prior"]) / (row["n"] + min_rows)
@@ -88,6 +103,26 @@ def _draw(size: int, seed: int) -> tuple[int, int]:
             return factor, int(rng.integers(0, max(1, size)))
 
 
+def _packed(batches: Iterator[pd.DataFrame], inputs: int) -> Iterator[pd.DataFrame]:
+    """Rows of one label each, packed into blocks that hold their steps input by input."""
+    held: dict[int, list] = {0: [], 1: []}
+
+    def pack(label: int) -> pd.DataFrame:
+        places, codes = (b"".join(x) for x in zip(*held[label]))
+        held[label] = []
+        columns = np.frombuffer(codes, np.uint8).reshape(-1, inputs).T.tobytes()
+        return pd.DataFrame([(label, len(codes) // inputs, places, columns)], columns=["label", "n", "places", "columns"])
+
+    for batch in batches:
+        for label, own in batch.groupby("label"):
+            held[label].append((own["place"].to_numpy(np.int64).tobytes(), b"".join(own["codes"])))
+            if sum(len(places) for places, _ in held[label]) >= 8 * BLOCK_ROWS:
+                yield pack(label)
+    for label, left in held.items():
+        if left:
+            yield pack(label)
+
+
 def boost_stumps(train: DataFrame, inputs: int, *, rounds: int, rate: float, undersample: bool, seed: int = 37) -> np.ndarray:
     """Boost stumps on rows with ``encounter_id``, ``label`` and ``codes``; returns the model's table.
 
@@ -96,8 +131,9 @@ def boost_stumps(train: DataFrame, inputs: int, *, rounds: int, rate: float, und
     the first places of another permutation of it. Otherwise both classes weigh the same.
     """
     rows = hash_rank(train, ["label"], "encounter_id", seed, "place") if undersample else train.withColumn("place", F.lit(1))
-    rows = cut_lineage(rows.select("label", F.col("place").cast("long").alias("place"), "codes"))
-    sizes = {row["label"]: row["n"] for row in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    rows = rows.select("label", F.col("place").cast("long").alias("place"), "codes")
+    blocks = cut_lineage(rows.mapInPandas(lambda batches: _packed(batches, inputs), "label int, n long, places binary, columns binary"))
+    sizes = {row["label"]: row["n"] for row in blocks.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     positives, negatives = sizes.get(1, 0), sizes.get(0, 0)
     table = np.zeros((inputs, 256))
     if not positives or not negatives:
@@ -107,23 +143,23 @@ def boost_stumps(train: DataFrame, inputs: int, *, rounds: int, rate: float, und
         factor, shift = _draw(negatives, seed + number)
 
         def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            sums = np.zeros((2, inputs * 256))
+            sums, used = np.zeros((2, inputs, 256)), np.flatnonzero(table.any(axis=1))
             for batch in batches:
-                if undersample:
-                    drawn = ((batch["place"] - 1) * factor + shift) % negatives < positives
-                    batch = batch[(batch["label"] == 1) | drawn]
-                if not len(batch):
-                    continue
-                steps, margin = margins(batch["codes"], table)
-                positive = batch["label"].to_numpy() == 1
-                weight = np.where(positive, np.exp(-margin), balance * np.exp(margin))
-                places = steps + 256 * np.arange(inputs)
-                for k, own in enumerate((~positive, positive)):
-                    sums[k] += np.bincount(places[own].ravel(), np.repeat(weight[own], inputs), inputs * 256)
+                for label, places, columns in zip(batch["label"], batch["places"], batch["columns"]):
+                    steps = np.frombuffer(columns, np.uint8).reshape(inputs, -1)
+                    if undersample and label == 0:
+                        steps = steps[:, ((np.frombuffer(places, np.int64) - 1) * factor + shift) % negatives < positives]
+                    margin = np.zeros(steps.shape[1])
+                    for column in used:
+                        margin += table[column][steps[column]]
+                    weight = np.exp(-margin) if label else balance * np.exp(margin)
+                    for own, column in zip(sums[label], steps):
+                        own += np.bincount(column, weight, 256)
+            sums = sums.reshape(2, -1)
             found = np.flatnonzero(sums.any(axis=0))
             yield pd.DataFrame({"place": found, "negative": sums[0, found], "positive": sums[1, found]})
 
-        parts = rows.mapInPandas(weigh, "place int, negative double, positive double")
+        parts = blocks.mapInPandas(weigh, "place int, negative double, positive double")
         total = parts.groupBy("place").agg(F.sum("negative").alias("negative"), F.sum("positive").alias("positive")).toPandas()
         sums = np.zeros((2, inputs * 256))
         sums[:, total["place"]] = total[["negative", "positive"]].to_numpy().T

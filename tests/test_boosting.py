@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -104,3 +105,22 @@ def test_undersampled_stumps_rank_held_out_rows_without_their_labels(spark):
 def test_one_class_gives_a_flat_model(spark):
     train = spark.createDataFrame([(1, 0, b"\0"), (2, 0, b"\1")], "encounter_id long, label int, codes binary")
     assert not stumps.boost_stumps(train, 1, rounds=3, rate=0.1, undersample=True).any()
+
+
+def test_rows_are_packed_into_few_blocks_for_the_rounds():
+    rng = np.random.default_rng(6)
+    codes, labels = rng.integers(0, 9, (3000, 4)).astype(np.uint8), rng.integers(0, 2, 3000)
+    rows = pd.DataFrame({"label": labels, "place": np.arange(3000), "codes": [c.tobytes() for c in codes]})
+    blocks = pd.concat(stumps._packed(iter([rows[:1000], rows[1000:1000], rows[1000:]]), 4)).set_index("label")
+    assert sorted(blocks.index) == [0, 1]
+    for label, block in blocks.iterrows():
+        places = np.frombuffer(block["places"], np.int64)
+        assert (places == np.flatnonzero(labels == label)).all() and block["n"] == len(places)
+        assert (np.frombuffer(block["columns"], np.uint8).reshape(4, -1).T == codes[places]).all()
+
+
+def test_categories_get_the_rate_of_their_rows_over_all_tasks(spark):
+    data = [(i, "a" if i % 4 else None, int(i % 8 == 0)) for i in range(400)]
+    table = spark.createDataFrame(data, "encounter_id long, code string, label int").repartition(7)
+    steps = stumps.fit_steps(table, ["code"], [])
+    assert steps.categories["code"] == pytest.approx({"": (50 + 20 * 0.125) / 120, "a": 20 * 0.125 / 320})
