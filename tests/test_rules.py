@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from staysight.functions import demographics as D
 from staysight.functions import diagnosis as Dx
+from staysight.functions import medication
 from staysight.functions.utilization import TOTAL_BINS, VISIT_BINS, count_bucket
 
 CODES = ["428", "785.5", "250.83", "V57", "E885", " 428 ", "", "459.9", "nan", "4O1", "250.", "428..1", "042", None, "250.31", "  "]
@@ -66,3 +67,10 @@ def test_age_and_buckets(spark):
         (">60", None, None, "nan", "nan"),
         (">60", None, None, "nan", "nan"),
     ]
+
+
+def test_statuses_are_counted_over_all_drugs(spark):
+    rows = spark.createDataFrame([("Up", "Up", None), ("No", None, "Steady"), (None, None, None)], "a string, b string, c string")
+    counts = [medication.count_status(["a", "b", "c"], v).alias(v) for v in ("Up", "No", "Steady")]
+    got = rows.select(*counts, medication.any_status(["a", "b", "c"], "Up").alias("any")).collect()
+    assert [tuple(r) for r in got] == [(2, 0, 0, 1), (0, 1, 1, 0), (0, 0, 0, 0)]
