@@ -122,5 +122,5 @@ def test_rows_are_packed_into_few_blocks_for_the_rounds():
 def test_categories_get_the_rate_of_their_rows_over_all_tasks(spark):
     data = [(i, "a" if i % 4 else None, int(i % 8 == 0)) for i in range(400)]
     table = spark.createDataFrame(data, "encounter_id long, code string, label int").repartition(7)
-    steps = stumps.fit_steps(table, ["code"], [])
+    steps = stumps.fit_steps(table, ["code"], ["encounter_id"])
     assert steps.categories["code"] == pytest.approx({"": (50 + 20 * 0.125) / 120, "a": 20 * 0.125 / 320})
